@@ -22,25 +22,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def valid_polls(polls: DataFrame) -> DataFrame:
-    """One row per poll_id among successful replies (HTTP 200).
+def first_landing(polls: DataFrame) -> DataFrame:
+    """One row per poll_id: its first landing.
 
-    A replayed reply lands again under the same poll_id; its first landing stands for the
-    poll. Picking the earliest landing with ``min_by`` is an aggregate, so it is combined
-    map-side before the shuffle on poll_id.
+    A replayed reply lands again under the same poll_id; the first landing stands for the
+    poll. Picking it with ``min_by`` is an aggregate, so it is combined map-side before the
+    shuffle on poll_id.
     """
     first = F.min_by(
-        F.struct("home_iata", "direction", "polled_at", "landed_at", "file_name"),
+        F.struct("home_iata", "direction", "polled_at", "landed_at", "file_name", "http_status"),
         F.struct("landed_at", "file_name", "home_iata", "direction", "polled_at"),
     )
     return (
-        polls.where(F.col("http_status") == 200)
-        .groupBy("poll_id")
+        polls.groupBy("poll_id")
         .agg(first.alias("p"))
-        .select("poll_id", "p.home_iata", "p.direction", "p.polled_at", "p.landed_at", "p.file_name")
+        .select("poll_id", "p.home_iata", "p.direction", "p.polled_at", "p.landed_at", "p.file_name", "p.http_status")
     )
 
 
+def valid_polls(polls: DataFrame) -> DataFrame:
+    """One row per poll_id among successful replies (HTTP 200), from its first such landing."""
+    return first_landing(polls.where(F.col("http_status") == 200))
+
+
 def distinct_listings(listings: DataFrame) -> DataFrame:
     """Each listing once: rows equal in (poll_id, src_pos) are copies of one listing."""
     return listings.dropDuplicates(["poll_id", "src_pos"])
