@@ -57,7 +57,10 @@ class VersionedStore:
         done = self.complete_versions()
         return done[-1] if done else None
 
-    def read(self, table: str, version: int | None = None) -> DataFrame | None:
+    def read(
+        self, table: str, version: int | None = None, fmt: str = "parquet", options: dict | None = None,
+        schema=None,
+    ) -> DataFrame | None:
         """Rows of ``table`` in the given (default: newest complete) version, or None."""
         v = self.latest() if version is None else version
         if v is None:
@@ -65,12 +68,17 @@ class VersionedStore:
         path = self.table_path(v, table)
         if not self._fs.exists(self._path_cls(path)):
             return None
-        return self.spark.read.parquet(path)
+        reader = self.spark.read.format(fmt).options(**(options or {}))
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.load(path)
 
     def publish(
         self,
         frames: dict[str, DataFrame],
         partition_by: dict[str, list[str]] | None = None,
+        fmt: str = "parquet",
+        options: dict | None = None,
     ) -> tuple[int, dict[str, int]]:
         """Write ``frames`` as one new version; return its number and each table's row count.
 
@@ -80,7 +88,7 @@ class VersionedStore:
         counts: dict[str, int] = {}
         for table, df in frames.items():
             obs = Observation(f"rows_{table}_{uuid.uuid4().hex[:8]}")
-            writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format("parquet")
+            writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(fmt).options(**(options or {}))
             cols = (partition_by or {}).get(table)
             if cols:
                 writer = writer.partitionBy(*cols)
