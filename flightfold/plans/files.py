@@ -86,7 +86,15 @@ def sort_history(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- publishing
 
 
-CSV_EXPORT_OPTIONS = {"header": "true", "nullValue": "NA", "quote": '"', "escape": '"'}
+# The published CSV layout: header, nulls as NA, text kept byte for byte (no trimming).
+CSV_EXPORT_OPTIONS = {
+    "header": "true",
+    "nullValue": "NA",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def export_csv_frame(history: DataFrame, d: Direction) -> DataFrame:
