@@ -79,10 +79,13 @@ class VersionedStore:
         partition_by: dict[str, list[str]] | None = None,
         fmt: str = "parquet",
         options: dict | None = None,
+        tag: str | None = None,
     ) -> tuple[int, dict[str, int]]:
         """Write ``frames`` as one new version; return its number and each table's row count.
 
-        Row counts are observed while writing, so reporting them costs no extra pass.
+        Row counts are observed while writing, so reporting them costs no extra pass. A
+        ``tag`` (for example the micro-batch that produced the version) is recorded with the
+        completion marker so a retried producer can tell that its version already exists.
         """
         version = max(self._all_versions(), default=0) + 1
         counts: dict[str, int] = {}
@@ -94,5 +97,13 @@ class VersionedStore:
                 writer = writer.partitionBy(*cols)
             writer.save(self.table_path(version, table))
             counts[table] = int(obs.get["rows"])
+        if tag:
+            self._fs.create(self._path_cls(f"{self.version_dir(version)}/_TAG={tag}")).close()
         self._fs.create(self._path_cls(f"{self.version_dir(version)}/{MARKER}")).close()
         return version, counts
+
+    def has_tag(self, tag: str) -> bool:
+        """Whether a complete version carries ``tag``."""
+        return any(
+            self._fs.exists(self._path_cls(f"{self.version_dir(v)}/_TAG={tag}")) for v in self.complete_versions()
+        )
