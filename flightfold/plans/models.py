@@ -62,10 +62,27 @@ def delay_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fit_delay_model(train: DataFrame, reg: float = 0.1) -> PipelineModel:
-    """Fit a regularised linear model of delay minutes on the flight's categories and time."""
-    lr = LinearRegression(featuresCol="features", labelCol="delay_min", regParam=reg, elasticNetParam=0.0)
-    return _encoder(CATEGORIES, lr).fit(_fill_categories(train, CATEGORIES))
+def shrinkage(train: DataFrame, pseudo_count: float) -> float:
+    """L2 strength that shrinks a category seen ``pseudo_count`` times halfway to the mean.
+
+    Spark scales the data term by 1/n, so the same shrinkage needs a strength of k/n.
+    """
+    n = train.count()
+    return pseudo_count / max(n, 1)
+
+
+def fit_delay_model(train: DataFrame, pseudo_count: float = 20.0) -> PipelineModel:
+    """Fit a shrunken additive model of delay minutes on the flight's categories and time.
+
+    Huber loss keeps the rare very late flights from dragging the estimates, and the L2
+    penalty on unstandardised one-hot columns shrinks rarely seen categories to the mean.
+    """
+    train = _fill_categories(train, CATEGORIES)
+    lr = LinearRegression(
+        featuresCol="features", labelCol="delay_min", loss="huber", epsilon=1.35,
+        regParam=shrinkage(train, pseudo_count), elasticNetParam=0.0, standardization=False, maxIter=200,
+    )
+    return _encoder(CATEGORIES, lr).fit(train)
 
 
 def predict_delay(model: PipelineModel, flights: DataFrame) -> DataFrame:
@@ -111,10 +128,14 @@ def cancellation_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return flight_features(final.withColumn("cancelled", (normalised_status() == "cancelled").cast("double")))
 
 
-def fit_cancellation_model(train: DataFrame, reg: float = 0.01) -> PipelineModel:
-    """Fit a regularised logistic model of cancellation on the flight's categories and time."""
-    lr = LogisticRegression(featuresCol="features", labelCol="cancelled", regParam=reg, elasticNetParam=0.0)
-    return _encoder(CATEGORIES, lr).fit(_fill_categories(train, CATEGORIES))
+def fit_cancellation_model(train: DataFrame, pseudo_count: float = 50.0) -> PipelineModel:
+    """Fit a shrunken logistic model of cancellation on the flight's categories and time."""
+    train = _fill_categories(train, CATEGORIES)
+    lr = LogisticRegression(
+        featuresCol="features", labelCol="cancelled", regParam=shrinkage(train, pseudo_count),
+        elasticNetParam=0.0, standardization=False, maxIter=200,
+    )
+    return _encoder(CATEGORIES, lr).fit(train)
 
 
 def predict_cancellation(model: PipelineModel, flights: DataFrame) -> DataFrame:
