@@ -6,7 +6,6 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from flightfold.functions.carriers import normalise_carrier_names
 from flightfold.functions.times import null_tokens, observation_stamp
 from flightfold.observe import observed_counts
 from flightfold.operators.merge import merge_latest
@@ -283,7 +282,10 @@ def history_upsert_by_sched_date(
     """Build a date-partitioned departure history from the legacy export, then upsert all polls."""
     root = store_root or new_work_dir(spark, "departures-by-date")
     d, profile = DEPARTURES, WITH_CARRIER_RULES
-    initial = normalise_carrier_names(legacy_rows(spark, data_dir, d), profile)
+    # The first store is the legacy export compacted to one row per key; the key holds the
+    # scheduled time, so every date is compacted on its own.
+    legacy = legacy_rows(spark, data_dir, d)
+    initial = merge_into_history(legacy.limit(0), legacy, d, profile)
     initial.withColumn("sched_date", _sched_date(d)).write.partitionBy("sched_date").parquet(root)
     polls = read_table(spark, data_dir, "polls")
     new = observed_rows(
