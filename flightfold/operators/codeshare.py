@@ -25,12 +25,14 @@ def _group(far: str, sched: str, poll: str) -> Window:
 def drop_listing_copies(listings: DataFrame, far: str, sched: str, poll: str = POLL) -> DataFrame:
     """Keep one row per (poll_id, src_pos).
 
-    Copies are identical rows, so they share the flight group; partitioning the copy window
-    by the group keys plus src_pos lets Spark reuse one shuffle and one sort for the copy
-    removal and every group window after it.
+    Copies are identical rows, so they fall in the same flight group and sit next to each
+    other in src_pos order. Comparing each row with the previous one in that order uses the
+    same window partitioning as the group steps after it, so one shuffle and one sort serve
+    the copy removal and the whole collapse.
     """
-    w = Window.partitionBy(poll, far, sched, POS).orderBy(POS)
-    return listings.withColumn("_copy", F.row_number().over(w)).where("_copy = 1").drop("_copy")
+    w = Window.partitionBy(poll, far, sched).orderBy(POS)
+    flagged = listings.withColumn("_prev_pos", F.lag(POS).over(w))
+    return flagged.where(F.coalesce(F.col("_prev_pos") != F.col(POS), F.lit(True))).drop("_prev_pos")
 
 
 def fill_codeshare_carrier(listings: DataFrame, far: str, sched: str, poll: str = POLL) -> DataFrame:
