@@ -252,6 +252,15 @@ def _sched_date(d: Direction):
     return F.to_date(F.col(d.sched))
 
 
+def by_date(df: DataFrame) -> DataFrame:
+    """Group rows by scheduled date before a partitioned write, so each date gets few files.
+
+    A rebalance rather than a plain repartition: AQE splits a date that holds a large share
+    of the rows over several tasks instead of sending it to one.
+    """
+    return df.hint("rebalance", "sched_date")
+
+
 def upsert_by_sched_date(
     spark: SparkSession, root: str, new_rows: DataFrame, d: Direction, profile: Profile
 ) -> None:
@@ -267,9 +276,11 @@ def upsert_by_sched_date(
     stored = spark.read.parquet(root)
     current = stored.join(touched, stored["sched_date"].eqNullSafe(touched["sched_date"]), "left_semi")
     merged = merge_into_history(new.drop("sched_date"), current.drop("sched_date"), d, profile)
-    staged = merged.withColumn("sched_date", _sched_date(d)).checkpoint(eager=True)
+    # Dynamic overwrite stages the new files and swaps in only the partitions present in the
+    # result when the job commits, so the stored partitions read above stay intact until then.
     (
-        staged.write.mode("overwrite")
+        by_date(merged.withColumn("sched_date", _sched_date(d)))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("sched_date")
         .parquet(root)
@@ -286,7 +297,7 @@ def history_upsert_by_sched_date(
     # scheduled time, so every date is compacted on its own.
     legacy = legacy_rows(spark, data_dir, d)
     initial = merge_into_history(legacy.limit(0), legacy, d, profile)
-    initial.withColumn("sched_date", _sched_date(d)).write.partitionBy("sched_date").parquet(root)
+    by_date(initial.withColumn("sched_date", _sched_date(d))).write.partitionBy("sched_date").parquet(root)
     polls = read_table(spark, data_dir, "polls")
     new = observed_rows(
         due_flight_rows(

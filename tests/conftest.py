@@ -28,12 +28,18 @@ def spark():
         app_name="flightfold-tests",
         shuffle_partitions=8,
         checkpoint_dir=f"{scratch}/checkpoints",
-        extra={"spark.driver.memory": "8g"},
+        extra={"spark.driver.memory": "14g", "spark.ui.showConsoleProgress": "false"},
     )
     s.sparkContext.setLogLevel("ERROR")
     yield s
 
 
+@pytest.fixture(autouse=True)
+def _release_cached(spark):
+    yield
+    spark.catalog.clearCache()
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return os.path.join(data_root(), "sf0.01")

@@ -24,6 +24,7 @@ def test_delay_model_beats_the_mean_on_later_flights(spark, sf001):
         F.avg(F.abs(F.lit(mean) - F.col("delay_min"))).alias("mean"),
     ).first()
     assert test.count() > 100
+    rows.unpersist()
     assert err.model < err.mean
 
 
@@ -41,4 +42,5 @@ def test_cancellation_model_beats_the_base_rate_on_later_flights(spark, sf001):
 
     loss = scored.agg(logloss(F.col("cancel_probability")).alias("model"), logloss(F.lit(rate)).alias("base")).first()
     assert scored.where((F.col("cancel_probability") < 0) | (F.col("cancel_probability") > 1)).count() == 0
+    rows.unpersist()
     assert loss.model < loss.base
