@@ -261,6 +261,15 @@ def by_date(df: DataFrame) -> DataFrame:
     return df.hint("rebalance", "sched_date")
 
 
+def create_date_store(spark: SparkSession, root: str, history: DataFrame, d: Direction, profile: Profile) -> None:
+    """Write a first date-partitioned history: ``history`` compacted to one row per key.
+
+    The key holds the scheduled time, so every date is compacted on its own.
+    """
+    initial = merge_into_history(history.limit(0), history, d, profile)
+    by_date(initial.withColumn("sched_date", _sched_date(d))).write.partitionBy("sched_date").parquet(root)
+
+
 def upsert_by_sched_date(
     spark: SparkSession, root: str, new_rows: DataFrame, d: Direction, profile: Profile
 ) -> None:
@@ -293,11 +302,7 @@ def history_upsert_by_sched_date(
     """Build a date-partitioned departure history from the legacy export, then upsert all polls."""
     root = store_root or new_work_dir(spark, "departures-by-date")
     d, profile = DEPARTURES, WITH_CARRIER_RULES
-    # The first store is the legacy export compacted to one row per key; the key holds the
-    # scheduled time, so every date is compacted on its own.
-    legacy = legacy_rows(spark, data_dir, d)
-    initial = merge_into_history(legacy.limit(0), legacy, d, profile)
-    by_date(initial.withColumn("sched_date", _sched_date(d))).write.partitionBy("sched_date").parquet(root)
+    create_date_store(spark, root, legacy_rows(spark, data_dir, d), d, profile)
     polls = read_table(spark, data_dir, "polls")
     new = observed_rows(
         due_flight_rows(

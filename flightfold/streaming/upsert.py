@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flightfold import schemas
-from flightfold.plans.files import file_history_rows
+from flightfold.plans.files import create_date_store, file_history_rows, upsert_by_sched_date
 from flightfold.plans.histories import merge_into_history
 from flightfold.schemas import Direction, Profile, WITH_CARRIER_RULES
 from flightfold.sources import landed
@@ -30,6 +30,12 @@ from flightfold.sources.store import VersionedStore
 log = logging.getLogger(__name__)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def landed_file_stream(
     spark: SparkSession, folder: str, pattern: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -54,14 +60,40 @@ def stream_history_upsert(
     initial_history: DataFrame | None = None,
     profile: Profile = WITH_CARRIER_RULES,
     trigger: dict | None = None,
+    layout: str = "versions",
 ) -> StreamingQuery:
     """Start folding a stream of landed files of direction ``d`` into the store at ``store_root``.
 
     ``initial_history`` (with provenance) is the history before the first file; it is used
     only while the store is empty. Rejected files are appended to ``<store_root>/_quarantine``
     and change nothing else. ``trigger`` defaults to processing what is available, then stop.
+
+    ``layout="versions"`` publishes a complete new version per micro-batch. For a history too
+    large to rewrite per batch, ``layout="by_date"`` keeps it partitioned by scheduled date
+    under ``<store_root>/history`` and rewrites only the dates a batch touches.
     """
+    if layout not in ("versions", "by_date"):
+        raise ValueError(f"unknown history layout {layout!r}")
     quarantine = f"{store_root.rstrip('/')}/_quarantine"
+    dated = f"{store_root.rstrip('/')}/history"
+
+    def quarantine_rejects(batch: DataFrame, batch_id: int) -> None:
+        # Overwritten, not appended, so a retried batch lists its rejects once.
+        landed.rejected_files(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
+            f"{quarantine}/batch_id={batch_id}"
+        )
+
+    def fold_by_date(batch: DataFrame, batch_id: int) -> None:
+        # Merging is idempotent, so a retried batch merging its files again changes nothing.
+        quarantine_rejects(batch, batch_id)
+        new = file_history_rows(landed.decode_landed_files(batch), airports, airlines, d, profile)
+        if _exists(spark, dated):
+            upsert_by_sched_date(spark, dated, new, d, profile)
+        elif initial_history is not None:
+            create_date_store(spark, dated, initial_history, d, profile)
+            upsert_by_sched_date(spark, dated, new, d, profile)
+        else:
+            create_date_store(spark, dated, new, d, profile)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         store = VersionedStore(spark, store_root)
@@ -71,7 +103,7 @@ def stream_history_upsert(
             return
         batch = batch.persist()
         try:
-            landed.rejected_files(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(quarantine)
+            quarantine_rejects(batch, batch_id)
             listings = landed.decode_landed_files(batch)
             new = file_history_rows(listings, airports, airlines, d, profile)
             base = store.read(d.name)
@@ -83,6 +115,7 @@ def stream_history_upsert(
         finally:
             batch.unpersist()
 
-    writer = files.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
+    writer = files.writeStream.foreachBatch(fold if layout == "versions" else fold_by_date)
+    writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.queryName(f"{d.name}_history_upsert").start()

@@ -20,7 +20,11 @@ def _land(df, folder: str, name: str) -> None:
     os.rename(os.path.join(src, part), os.path.join(folder, f"{name}.parquet"))
 
 
-def test_stream_equals_batch_after_restart_replay_and_late_file(spark, sf001, scratch_dir):
+import pytest
+
+
+@pytest.mark.parametrize("layout", ["versions", "by_date"])
+def test_stream_equals_batch_after_restart_replay_and_late_file(spark, sf001, scratch_dir, layout):
     files = read_table(spark, sf001, "landed_files").orderBy("landed_at", "file_id").collect()
     schema = read_table(spark, sf001, "landed_files").schema
     n = len(files)
@@ -34,7 +38,7 @@ def test_stream_equals_batch_after_restart_replay_and_late_file(spark, sf001, sc
         _land(spark.createDataFrame(rows, schema), landing, f"landing-{i}")
     root = os.path.join(scratch_dir, "stream")
     jobs.run_history_stream(spark, sf001, DEPARTURES, root, source_folder=landing, pattern="landing-*.parquet",
-                            max_files_per_trigger=1)
+                            max_files_per_trigger=1, layout=layout)
     # More land: the rest, a replay of already merged files and files polled long before.
     replay = [r.asDict() for r in chunks[0][:5]]
     for r in replay:
@@ -45,9 +49,10 @@ def test_stream_equals_batch_after_restart_replay_and_late_file(spark, sf001, sc
     _land(spark.createDataFrame(replay, schema), landing, "landing-replay")
     _land(spark.createDataFrame(late, schema), landing, "landing-late")
     streamed = jobs.run_history_stream(spark, sf001, DEPARTURES, root, source_folder=landing,
-                                       pattern="landing-*.parquet", max_files_per_trigger=1)
-    batches = [d for d in os.listdir(os.path.join(root, "store")) if d.startswith("v=")]
-    assert len(batches) >= 5
+                                       pattern="landing-*.parquet", max_files_per_trigger=1, layout=layout)
+    if layout == "versions":
+        batches = [d for d in os.listdir(os.path.join(root, "store")) if d.startswith("v=")]
+        assert len(batches) >= 5
 
     every = spark.createDataFrame(files, schema)
     new = file_history_rows(
