@@ -67,6 +67,27 @@ def file_landings(files: DataFrame) -> DataFrame:
     )
 
 
+def new_file_names(files: DataFrame) -> DataFrame:
+    """Each file name the first time the stream sees it (append mode, state keyed by name)."""
+    return files.select("file_name", "file_id", "landed_at").dropDuplicates(["file_name"])
+
+
+def start_append_sink(
+    spark: SparkSession, rows: DataFrame, target: str, checkpoint: str, name: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Append a stream's new rows to Parquet files under ``target`` (exactly once, via the sink log)."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    return (
+        rows.writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", target)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+        .queryName(name)
+        .start()
+    )
+
+
 HOURLY_COLUMNS = ("home_iata", "direction", "window_start", "listings", "files")
 
 

@@ -65,3 +65,13 @@ def test_stream_equals_batch_after_restart_replay_and_late_file(spark, sf001, sc
     want = sorted([tuple(r) for r in batch.select(*cols).collect()], key=repr)
     assert got == want
     assert streamed.count() == streamed.select(*DEPARTURES.merge_key).distinct().count()
+
+
+def test_file_dedupe_emits_each_name_once_and_counts_landings(spark, sf001, scratch_dir):
+    root = os.path.join(scratch_dir, "dedupe")
+    result = jobs.stream_dedupe_files(spark, sf001, root=root)
+    files = read_table(spark, sf001, "landed_files")
+    assert result.count() == files.select("file_name").distinct().count()
+    assert result.agg({"landings": "sum"}).first()[0] == files.count()
+    emitted = spark.read.parquet(os.path.join(root, "new_files"))
+    assert emitted.count() == emitted.select("file_name").distinct().count() == result.count()
