@@ -4,78 +4,90 @@ A physical flight is listed once per marketing carrier. Within one reply, listin
 same far airport and the same scheduled text form one flight group; the group keeps the
 listing of its operating carrier, else its first listing.
 
-All three steps use windows partitioned by the flight group, so Spark shuffles the listings
-once, on (poll_id, far, scheduled text). Groups are bounded by the size of one reply, so no
-task has to hold more than one reply's worth of a group. Copies of a listing (a replayed
-reply lands again) share the group, so removing them adds no shuffle either.
+The collapse is one grouped aggregate: each flight group gathers its distinct listings with
+``collect_set``, sorted by reply position, and the carrier fill and the choice of the kept
+listing are array functions on that small array (JVM side, no Python). The partial
+aggregate runs before the shuffle, so copies of a listing (replays landing again) collapse
+on the map side however many there are, and Spark shuffles the listings once, on
+(poll, far, scheduled text). A group is bounded by the size of one reply.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, functions as F
 
 POLL = "poll_id"
 POS = "src_pos"
 
 
-def _group(far: str, sched: str, poll: str) -> Window:
-    return Window.partitionBy(poll, far, sched)
+def flight_groups(
+    listings: DataFrame, far: str, sched: str, poll: str = POLL, per_poll: Sequence[str] = ()
+) -> DataFrame:
+    """One row per flight group with ``ls``: its distinct listings sorted by src_pos.
 
+    ``per_poll`` names columns that are constant within a poll (home airport, poll time,
+    cutoff); they are kept as group columns rather than copied into every listing.
+    """
+    keys = [poll, far, sched, *per_poll]
+    carried = [POS, *[c for c in listings.columns if c not in keys and c != POS]]
+    return listings.groupBy(*keys).agg(F.array_sort(F.collect_set(F.struct(*carried))).alias("ls"))
 
-def drop_listing_copies(listings: DataFrame, far: str, sched: str, poll: str = POLL) -> DataFrame:
-    """Keep one row per (poll_id, src_pos).
 
-    Copies are identical rows, so they fall in the same flight group and sit next to each
-    other in src_pos order. Comparing each row with the previous one in that order uses the
-    same window partitioning as the group steps after it, so one shuffle and one sort serve
-    the copy removal and the whole collapse.
-    """
-    w = Window.partitionBy(poll, far, sched).orderBy(POS)
-    flagged = listings.withColumn("_prev_pos", F.lag(POS).over(w))
-    return flagged.where(F.coalesce(F.col("_prev_pos") != F.col(POS), F.lit(True))).drop("_prev_pos")
+def _first_known_operator(ls: Column) -> Column:
+    return F.get(F.filter(ls, lambda x: x["cs_airline_iata"].isNotNull()), 0)["cs_airline_iata"]
 
 
-def fill_codeshare_carrier(listings: DataFrame, far: str, sched: str, poll: str = POLL) -> DataFrame:
-    """Add ``cs_filled``: the listing's operating carrier, else the group's first known one.
+def filled_listings(groups: DataFrame) -> DataFrame:
+    """Give every listing in ``ls`` a ``cs_filled``: its own operator, else the group's first known one.
 
-    "First" follows reply order (src_pos) over the whole group, so the fill reaches backward
-    as well as forward.
+    "First" follows reply order over the whole group, so the fill reaches backward as well
+    as forward.
     """
-    cs = F.col("cs_airline_iata")
-    first_known = F.min_by(cs, F.when(cs.isNotNull(), F.col(POS))).over(_group(far, sched, poll))
-    return listings.withColumn("cs_filled", F.coalesce(cs, first_known))
+    first = _first_known_operator(F.col("ls"))
+    return groups.withColumn(
+        "ls", F.transform("ls", lambda x: x.withField("cs_filled", F.coalesce(x["cs_airline_iata"], first)))
+    )
 
 
-def locate_operating_row(listings: DataFrame, far: str, sched: str, poll: str = POLL) -> DataFrame:
-    """Add ``keep_pos``: src_pos of the first listing whose airline is its filled operator.
+def operating_index(ls: Column) -> Column:
+    """0-based index in ``ls`` of the first listing whose airline is its filled operator, else 0.
 
-    Falls back to the group's first listing. Null codes never match. Expects ``cs_filled``.
+    Null codes never match.
     """
-    g = _group(far, sched, poll)
-    match = F.min(F.when(F.col("airline_iata") == F.col("cs_filled"), F.col(POS))).over(g)
-    return listings.withColumn("keep_pos", F.coalesce(match, F.min(POS).over(g)))
+    matches = F.transform(ls, lambda x: F.coalesce(x["airline_iata"] == x["cs_filled"], F.lit(False)))
+    idx = F.array_position(matches, True)
+    return F.when(idx > 0, idx - 1).otherwise(F.lit(0))
 
 
-def collapse_codeshares(listings: DataFrame, far: str, sched: str, poll: str = POLL) -> DataFrame:
-    """One row per flight group: the located listing, with ``cs_filled`` as its operator.
+def collapse_codeshares(
+    listings: DataFrame, far: str, sched: str, poll: str = POLL, per_poll: Sequence[str] = ()
+) -> DataFrame:
+    """One row per flight group: the kept listing, with ``cs_filled`` as its operator.
 
     ``listings`` must carry the poll identity column ``poll`` (poll_id, or file_name for
-    landed files), src_pos, the ``far`` and ``sched`` text columns,
-    airline_iata and cs_airline_iata; other columns are carried along from the kept row.
+    landed files), src_pos, the ``far`` and ``sched`` text columns, airline_iata and
+    cs_airline_iata; the other columns are carried along from the kept listing.
     """
-    located = locate_operating_row(
-        fill_codeshare_carrier(drop_listing_copies(listings, far, sched, poll), far, sched, poll), far, sched, poll
-    )
-    return located.where(F.col(POS) == F.col("keep_pos")).drop("keep_pos")
+    groups = filled_listings(flight_groups(listings, far, sched, poll, per_poll))
+    kept = F.get(F.col("ls"), operating_index(F.col("ls")))
+    keys = [c for c in groups.columns if c != "ls"]
+    return groups.select(*keys, kept.alias("k")).select(*keys, "k.*")
+
+
+def fill_codeshare_carrier(listings: DataFrame, far: str, sched: str, poll: str = POLL) -> DataFrame:
+    """Each distinct listing with ``cs_filled``, one row per listing."""
+    groups = filled_listings(flight_groups(listings, far, sched, poll))
+    keys = [c for c in groups.columns if c != "ls"]
+    return groups.select(*keys, F.explode("ls").alias("l")).select(*keys, "l.*")
 
 
 def operating_positions(listings: DataFrame, far: str, sched: str, poll: str = POLL) -> DataFrame:
-    """Per flight group: its size and the 1-based rank (in src_pos order) of the kept listing."""
-    located = locate_operating_row(
-        fill_codeshare_carrier(drop_listing_copies(listings, far, sched, poll), far, sched, poll), far, sched, poll
-    )
-    # The aggregate groups by the window keys, so it reuses the windows' partitioning.
-    return located.groupBy(poll, far, sched).agg(
-        F.count("*").cast("int").alias("listings"),
-        F.sum(F.when(F.col(POS) <= F.col("keep_pos"), 1).otherwise(0)).cast("int").alias("operating_pos"),
+    """Per flight group: its listing count and the 1-based rank (in src_pos order) of the kept listing."""
+    groups = filled_listings(flight_groups(listings, far, sched, poll))
+    return groups.select(
+        poll, far, sched,
+        F.size("ls").cast("int").alias("listings"),
+        (operating_index(F.col("ls")) + 1).cast("int").alias("operating_pos"),
     )

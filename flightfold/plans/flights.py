@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from flightfold.functions.times import local_cutoff, observation_stamp, parse_wall_time, whole_minutes
 from flightfold.operators.clean import filter_known_carrier, listings_of_polls
-from flightfold.operators.codeshare import drop_listing_copies, fill_codeshare_carrier
+from flightfold.operators.codeshare import fill_codeshare_carrier
 from flightfold.plans.steps import is_departure, physical_flights, poll_listings
 from flightfold.schemas import WITH_CARRIER_RULES
 from flightfold.sources.tables import distinct_listings, read_table, valid_polls
@@ -96,8 +96,7 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def codeshare_partner_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Marketing carriers selling seats on operating carriers' flights: listings and flights."""
-    lst = drop_listing_copies(poll_listings(spark, data_dir), "far_iata", "sched_text")
-    filled = fill_codeshare_carrier(lst, "far_iata", "sched_text")
+    filled = fill_codeshare_carrier(poll_listings(spark, data_dir), "far_iata", "sched_text")
     pairs = filled.where(
         F.col("airline_iata").isNotNull() & F.col("cs_filled").isNotNull() & (F.col("airline_iata") != F.col("cs_filled"))
     ).withColumn("sched", parse_wall_time("sched_text"))

@@ -68,7 +68,7 @@ def due_flight_rows(
     # constant within a flight group, so filtering first removes whole groups only and
     # keeps future flights out of the collapse shuffle.
     df = filter_due(df, "_sched").drop("_sched")
-    df = collapse_codeshares(df, d.far, d.sched, poll)
+    df = collapse_codeshares(df, d.far, d.sched, poll, per_poll=("home_iata", "polled_at", "as_of"))
     df = filter_known_carrier(df)
     df = parse_time_columns(df, d.time_columns)
     df = impute_actual(df, d.actual, d.estimated)

@@ -15,7 +15,6 @@ from flightfold.functions.times import observation_stamp, parse_wall_time
 from flightfold.operators.clean import filter_known_carrier as known_carrier
 from flightfold.operators.clean import listings_of_polls
 from flightfold.operators.codeshare import collapse_codeshares as collapse
-from flightfold.operators.codeshare import drop_listing_copies
 from flightfold.operators.codeshare import fill_codeshare_carrier as fill_cs
 from flightfold.operators.codeshare import operating_positions
 from flightfold.operators.enrich import join_airline as add_airline
@@ -48,7 +47,7 @@ def poll_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def physical_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reply's flight groups collapsed to one row each (both directions, no cutoff)."""
-    return collapse(poll_listings(spark, data_dir), "far_iata", "sched_text")
+    return collapse(poll_listings(spark, data_dir), "far_iata", "sched_text", per_poll=("home_iata", "direction", "polled_at"))
 
 
 def collapse_codeshares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +60,7 @@ def collapse_codeshares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_codeshare_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's operating carrier, filled from its flight group's first known one."""
-    lst = drop_listing_copies(poll_listings(spark, data_dir), "far_iata", "sched_text")
-    return fill_cs(lst, "far_iata", "sched_text").select("poll_id", "src_pos", "cs_filled")
+    return fill_cs(poll_listings(spark, data_dir), "far_iata", "sched_text").select("poll_id", "src_pos", "cs_filled")
 
 
 def locate_operating_row(spark: SparkSession, data_dir: str) -> DataFrame:
