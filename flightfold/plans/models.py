@@ -16,6 +16,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from flightfold.plans.flights import latest_observation_per_flight
+from flightfold.session import new_work_dir
 from flightfold.plans.performance import departures_with_delay, normalised_status
 from flightfold.schemas import ARRIVALS, DEPARTURES
 from flightfold.sources.tables import read_legacy_history
@@ -41,6 +42,18 @@ def _encoder(categories: tuple[str, ...], estimator) -> Pipeline:
     return Pipeline(stages=[index, onehot, assemble, estimator])
 
 
+def _stored(model: PipelineModel, spark: SparkSession, name: str) -> PipelineModel:
+    """Write a fitted model to the shared work folder and score with the copy read back.
+
+    A freshly fitted model keeps its training summary, which refers to the session and
+    cannot be shipped to executors once the session tracks observed metrics; the stored
+    copy carries only the fitted parameters. It also leaves the model on shared storage.
+    """
+    path = new_work_dir(spark, f"model-{name}")
+    model.write().save(path)
+    return PipelineModel.load(path)
+
+
 def _fill_categories(df: DataFrame, categories: tuple[str, ...]) -> DataFrame:
     """Feature copies of the category columns; a missing value is a category of its own."""
     cols = (*categories, "hour", "weekday")
@@ -82,7 +95,7 @@ def fit_delay_model(train: DataFrame, pseudo_count: float = 20.0) -> PipelineMod
         featuresCol="features", labelCol="delay_min", loss="huber", epsilon=1.35,
         regParam=shrinkage(train, pseudo_count), elasticNetParam=0.0, standardization=False, maxIter=200,
     )
-    return _encoder(CATEGORIES, lr).fit(train)
+    return _stored(_encoder(CATEGORIES, lr).fit(train), train.sparkSession, "delay")
 
 
 def predict_delay(model: PipelineModel, flights: DataFrame) -> DataFrame:
@@ -135,7 +148,7 @@ def fit_cancellation_model(train: DataFrame, pseudo_count: float = 50.0) -> Pipe
         featuresCol="features", labelCol="cancelled", regParam=shrinkage(train, pseudo_count),
         elasticNetParam=0.0, standardization=False, maxIter=200,
     )
-    return _encoder(CATEGORIES, lr).fit(train)
+    return _stored(_encoder(CATEGORIES, lr).fit(train), train.sparkSession, "cancellation")
 
 
 def predict_cancellation(model: PipelineModel, flights: DataFrame) -> DataFrame:

@@ -44,3 +44,11 @@ def test_cancellation_model_beats_the_base_rate_on_later_flights(spark, sf001):
     assert scored.where((F.col("cancel_probability") < 0) | (F.col("cancel_probability") > 1)).count() == 0
     rows.unpersist()
     assert loss.model < loss.base
+
+
+def test_models_score_in_a_session_that_tracks_observed_metrics(spark, sf0001):
+    from flightfold.plans import steps
+
+    steps.parse_flight_times(spark, sf0001).count()
+    assert models.cancellation_risk(spark, sf0001).count() > 0
+    assert models.predict_departure_delay(spark, sf0001).where("predicted_delay_min IS NULL").count() == 0
