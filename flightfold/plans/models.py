@@ -89,13 +89,18 @@ def fit_delay_model(train: DataFrame, pseudo_count: float = 20.0) -> PipelineMod
 
     Huber loss keeps the rare very late flights from dragging the estimates, and the L2
     penalty on unstandardised one-hot columns shrinks rarely seen categories to the mean.
+    The training rows are persisted while fitting, since every optimiser pass reads them.
     """
-    train = _fill_categories(train, CATEGORIES)
-    lr = LinearRegression(
-        featuresCol="features", labelCol="delay_min", loss="huber", epsilon=1.35,
-        regParam=shrinkage(train, pseudo_count), elasticNetParam=0.0, standardization=False, maxIter=200,
-    )
-    return _stored(_encoder(CATEGORIES, lr).fit(train), train.sparkSession, "delay")
+    train = _fill_categories(train, CATEGORIES).persist()
+    try:
+        lr = LinearRegression(
+            featuresCol="features", labelCol="delay_min", loss="huber", epsilon=1.35,
+            regParam=shrinkage(train, pseudo_count), elasticNetParam=0.0, standardization=False,
+            maxIter=50, tol=1e-4,
+        )
+        return _stored(_encoder(CATEGORIES, lr).fit(train), train.sparkSession, "delay")
+    finally:
+        train.unpersist()
 
 
 def predict_delay(model: PipelineModel, flights: DataFrame) -> DataFrame:
@@ -143,12 +148,15 @@ def cancellation_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_cancellation_model(train: DataFrame, pseudo_count: float = 50.0) -> PipelineModel:
     """Fit a shrunken logistic model of cancellation on the flight's categories and time."""
-    train = _fill_categories(train, CATEGORIES)
-    lr = LogisticRegression(
-        featuresCol="features", labelCol="cancelled", regParam=shrinkage(train, pseudo_count),
-        elasticNetParam=0.0, standardization=False, maxIter=200,
-    )
-    return _stored(_encoder(CATEGORIES, lr).fit(train), train.sparkSession, "cancellation")
+    train = _fill_categories(train, CATEGORIES).persist()
+    try:
+        lr = LogisticRegression(
+            featuresCol="features", labelCol="cancelled", regParam=shrinkage(train, pseudo_count),
+            elasticNetParam=0.0, standardization=False, maxIter=50, tol=1e-4,
+        )
+        return _stored(_encoder(CATEGORIES, lr).fit(train), train.sparkSession, "cancellation")
+    finally:
+        train.unpersist()
 
 
 def predict_cancellation(model: PipelineModel, flights: DataFrame) -> DataFrame:
