@@ -280,20 +280,25 @@ def upsert_by_sched_date(
     those partitions (dynamic partition overwrite commits them when the job succeeds);
     every other partition keeps its files.
     """
-    new = new_rows.withColumn("sched_date", _sched_date(d))
-    touched = new.select("sched_date").distinct()
-    stored = spark.read.parquet(root)
-    current = stored.join(touched, stored["sched_date"].eqNullSafe(touched["sched_date"]), "left_semi")
-    merged = merge_into_history(new.drop("sched_date"), current.drop("sched_date"), d, profile)
-    # Dynamic overwrite stages the new files and swaps in only the partitions present in the
-    # result when the job commits, so the stored partitions read above stay intact until then.
-    (
-        by_date(merged.withColumn("sched_date", _sched_date(d)))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("sched_date")
-        .parquet(root)
-    )
+    # The new rows feed both the choice of dates and the merge; keep them for the run
+    # instead of computing them twice.
+    new = new_rows.withColumn("sched_date", _sched_date(d)).persist()
+    try:
+        touched = new.select("sched_date").distinct()
+        stored = spark.read.parquet(root)
+        current = stored.join(touched, stored["sched_date"].eqNullSafe(touched["sched_date"]), "left_semi")
+        merged = merge_into_history(new.drop("sched_date"), current.drop("sched_date"), d, profile)
+        # Dynamic overwrite stages the new files and swaps in only the partitions present in
+        # the result when the job commits, so the partitions read above stay intact until then.
+        (
+            by_date(merged.withColumn("sched_date", _sched_date(d)))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("sched_date")
+            .parquet(root)
+        )
+    finally:
+        new.unpersist()
 
 
 def history_upsert_by_sched_date(
