@@ -72,7 +72,3 @@ def observation_stamp(polled_at: str | Column, profile: Profile) -> Column:
 def whole_minutes(start: str | Column, end: str | Column) -> Column:
     """Whole minutes from ``start`` to ``end`` (negative when ``end`` is earlier)."""
     return F.timestamp_diff("MINUTE", _col(start), _col(end))
-
-
-def epoch_seconds(instant: str | Column) -> Column:
-    return F.unix_seconds(_col(instant))

@@ -20,13 +20,15 @@ def listings_of_polls(listings: DataFrame, polls: DataFrame) -> DataFrame:
     return listings.join(polls.select("poll_id", "home_iata", "direction", "polled_at"), "poll_id")
 
 
-def filter_airport_direction(
-    flights: DataFrame, direction: str, airports: Iterable[str] | None = None
-) -> DataFrame:
-    """Keep rows of one direction, optionally for a set of home airports only."""
-    out = flights.where(F.col("direction") == direction)
+def filter_airport_direction(polls: DataFrame, direction: str, airports: DataFrame | None = None) -> DataFrame:
+    """Keep polls of one direction, optionally only for the home airports in ``airports``.
+
+    ``airports`` is a DataFrame with a ``home_iata`` column; it is applied as a semi join, so
+    the set of airports never has to pass through the driver.
+    """
+    out = polls.where(F.col("direction") == direction)
     if airports is not None:
-        out = out.where(F.col("home_iata").isin(list(airports)))
+        out = out.join(airports.select("home_iata"), "home_iata", "left_semi")
     return out
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from flightfold.functions.carriers import normalise_carrier_names
 from flightfold.functions.times import parse_wall_time
 from flightfold.operators.clean import (
+    filter_airport_direction,
     filter_due,
     filter_known_carrier,
     impute_actual,
@@ -32,7 +33,7 @@ from flightfold.operators.clean import (
 )
 from flightfold.operators.codeshare import collapse_codeshares
 from flightfold.operators.enrich import join_airline, join_far_airport
-from flightfold.operators.merge import PROVENANCE_NAMES, merge_latest, union_with_history, with_provenance
+from flightfold.operators.merge import merge_latest, union_with_history, with_provenance
 from flightfold.schemas import DEPARTURES, ARRIVALS, Direction, Profile, WITH_CARRIER_RULES, WITHOUT_CARRIER_RULES, direction
 from flightfold.session import new_work_dir
 from flightfold.sources.store import VersionedStore
@@ -43,7 +44,7 @@ log = logging.getLogger(__name__)
 
 def direction_listings(listings: DataFrame, polls: DataFrame, d: Direction) -> DataFrame:
     """Listings of valid polls of one direction, with the poll's home, direction and time."""
-    return listings_of_polls(listings, valid_polls(polls).where(F.col("direction") == d.name))
+    return listings_of_polls(listings, filter_airport_direction(valid_polls(polls), d.name))
 
 
 def due_flight_rows(
@@ -227,7 +228,3 @@ def due_departures_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
         WITH_CARRIER_RULES,
     )
     return rows.select("poll_id", "src_pos", *DEPARTURES.history_names)
-
-
-def stored_provenance_columns() -> list[str]:
-    return list(PROVENANCE_NAMES)

@@ -13,7 +13,9 @@ from flightfold.functions.carriers import normalise_carrier_names as apply_carri
 from flightfold.functions.times import local_cutoff as cutoff_expr
 from flightfold.functions.times import observation_stamp, parse_wall_time
 from flightfold.operators.clean import filter_known_carrier as known_carrier
+from flightfold.operators.clean import filter_airport_direction as select_polls
 from flightfold.operators.clean import listings_of_polls
+from flightfold.operators.clean import project_flight_columns as keep_flight_columns
 from flightfold.operators.codeshare import collapse_codeshares as collapse
 from flightfold.operators.codeshare import fill_codeshare_carrier as fill_cs
 from flightfold.operators.codeshare import operating_positions
@@ -76,24 +78,25 @@ def filter_airport_direction(spark: SparkSession, data_dir: str, top_airports: i
     The airports are the ``top_airports`` home codes with the most distinct valid departure
     polls (ties by smaller code); they are chosen by a join, not collected to the driver.
     """
-    polls = valid_polls(read_table(spark, data_dir, "polls")).where(is_departure())
+    polls = valid_polls(read_table(spark, data_dir, "polls"))
+    departures = select_polls(polls, "departures")
     busiest = (
-        polls.groupBy("home_iata").agg(F.countDistinct("poll_id").alias("n"))
+        departures.groupBy("home_iata").agg(F.countDistinct("poll_id").alias("n"))
         .where(F.col("home_iata").isNotNull())
         .orderBy(F.desc("n"), F.asc("home_iata"))
         .limit(top_airports)
         .select("home_iata")
     )
-    chosen = polls.join(busiest, "home_iata", "left_semi")
+    chosen = select_polls(polls, "departures", busiest)
     lst = listings_of_polls(distinct_listings(read_table(spark, data_dir, "listings")), chosen)
     return lst.select("poll_id", "src_pos", "home_iata", "airline_iata", "dep_iata", "arr_iata", "dep_time")
 
 
 def project_flight_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine departure columns the history uses, for each listing of a departure poll."""
-    polls = valid_polls(read_table(spark, data_dir, "polls")).where(is_departure())
+    polls = select_polls(valid_polls(read_table(spark, data_dir, "polls")), "departures")
     lst = listings_of_polls(distinct_listings(read_table(spark, data_dir, "listings")), polls)
-    return lst.select("poll_id", "src_pos", *DEPARTURES.listing_columns)
+    return keep_flight_columns(lst, DEPARTURES, "poll_id", "src_pos")
 
 
 def parse_flight_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,7 @@ def sf0001() -> str:
 
 @pytest.fixture(scope="session", params=["sf0.01", "odd"])
 def tables(request) -> str:
-    """Table folders the reference comparisons run on: a regular one and one with odd rows."""
+    """Table folders the DuckDB comparisons run on: a regular one and one with odd rows."""
     path = os.path.join(data_root(), request.param)
     if not os.path.isdir(path):
         pytest.skip(f"{path} is missing")

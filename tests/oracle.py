@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference query over the same tables."""
+"""Compare a Spark result with an independent DuckDB query over the same tables."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ FLIGHT_TABLES = ("polls", "listings", "airports", "airlines", "landed_files", "d
 SQL_DIR = os.path.join(os.path.dirname(__file__), "..", "flightfold")
 
 
-def reference_sql(module_dir: str, name: str) -> str:
+def duckdb_sql(module_dir: str, name: str) -> str:
     with open(os.path.join(SQL_DIR, module_dir, f"{name}.sql")) as f:
         return f.read()
 

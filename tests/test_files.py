@@ -2,7 +2,7 @@ import pytest
 
 from flightfold.plans import files, histories
 
-from oracle import assert_same, reference_sql
+from oracle import assert_same, duckdb_sql
 
 HISTORY_QUERIES = {
     "arrivals_history": histories.arrivals_history,
@@ -19,8 +19,8 @@ HISTORY_QUERIES = {
 
 
 @pytest.mark.parametrize("name", sorted(HISTORY_QUERIES))
-def test_history_query_matches_reference(spark, tables, name):
+def test_history_query_matches_duckdb(spark, tables, name):
     from flightfold.plans import steps
 
     fn = HISTORY_QUERIES[name] or getattr(steps, name)
-    assert_same(fn(spark, tables), tables, reference_sql("plans", name))
+    assert_same(fn(spark, tables), tables, duckdb_sql("plans", name))

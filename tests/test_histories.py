@@ -1,18 +1,18 @@
 from flightfold.plans import histories as H
 
-from oracle import assert_same, reference_sql
+from oracle import assert_same, duckdb_sql
 
 
-def test_due_departures_enriched_matches_reference(spark, tables):
-    assert_same(H.due_departures_enriched(spark, tables), tables, reference_sql("plans", "due_departures_enriched"))
+def test_due_departures_enriched_matches_duckdb(spark, tables):
+    assert_same(H.due_departures_enriched(spark, tables), tables, duckdb_sql("plans", "due_departures_enriched"))
 
 
-def test_departures_history_matches_reference(spark, tables):
-    assert_same(H.departures_history(spark, tables), tables, reference_sql("plans", "departures_history"))
+def test_departures_history_matches_duckdb(spark, tables):
+    assert_same(H.departures_history(spark, tables), tables, duckdb_sql("plans", "departures_history"))
 
 
-def test_departures_history_without_rules_matches_reference(spark, tables):
+def test_departures_history_without_rules_matches_duckdb(spark, tables):
     assert_same(
         H.departures_history_no_carrier_rules(spark, tables), tables,
-        reference_sql("plans", "departures_history_no_carrier_rules"),
+        duckdb_sql("plans", "departures_history_no_carrier_rules"),
     )

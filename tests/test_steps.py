@@ -2,7 +2,7 @@ import pytest
 
 from flightfold.plans import steps
 
-from oracle import assert_same, reference_sql
+from oracle import assert_same, duckdb_sql
 
 STEP_QUERIES = [
     "collapse_codeshares", "fill_codeshare_carrier", "locate_operating_row", "filter_known_carrier",
@@ -13,5 +13,16 @@ STEP_QUERIES = [
 
 
 @pytest.mark.parametrize("name", STEP_QUERIES)
-def test_step_matches_reference(spark, tables, name):
-    assert_same(getattr(steps, name)(spark, tables), tables, reference_sql("plans", name))
+def test_step_matches_duckdb(spark, tables, name):
+    assert_same(getattr(steps, name)(spark, tables), tables, duckdb_sql("plans", name))
+
+
+def test_parse_rejects_are_counted_while_parsing(spark, sf001):
+    from flightfold.observe import metrics
+    from flightfold.plans import quality
+
+    steps.parse_flight_times(spark, sf001).write.format("noop").mode("overwrite").save()
+    counted = metrics("parse_flight_times")
+    report = {r.column_name: r.rejected for r in quality.time_parse_rejects(spark, sf001).collect()}
+    assert {k.removeprefix("rejected_"): v for k, v in counted.items()} == report
+    assert sum(report.values()) > 0
