@@ -170,3 +170,19 @@ def imputed_actual_share(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(F.col("a").isNotNull() | use, 1)).alias("with_actual"),
         F.count(F.when(use, 1)).alias("imputed"),
     ).withColumn("imputed_share", F.col("imputed") / F.col("due"))
+
+
+def punctuality_by_terminal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Punctuality per home airport, direction and home terminal, from both merged histories.
+
+    Shows where on the ground delays gather; a missing terminal is its own group.
+    """
+    def one(d: Direction, terminal: str) -> DataFrame:
+        rows = with_delay(compute_history(spark, data_dir, d), d)
+        grouped = rows.groupBy(F.col(d.home).alias("home_iata"), F.col(terminal).alias("terminal"))
+        return punctuality(grouped).select(
+            "home_iata", F.lit(d.name).alias("direction"), "terminal",
+            "flights", "with_actual", "on_time", "on_time_share", "avg_delay_min",
+        )
+
+    return one(DEPARTURES, "dep_terminal").unionByName(one(ARRIVALS, "arr_terminal"))
