@@ -146,48 +146,109 @@ def replayed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def late_polls(spark: SparkSession, data_dir: str, late_after_minutes: int = 60) -> DataFrame:
+POLLS_PER_BUCKET = 100_000
+
+
+def time_buckets(polls: DataFrame, lane: list[str], per_bucket: int = POLLS_PER_BUCKET) -> DataFrame:
+    """Add ``day``: a time bucket of ``polled_at`` holding about ``per_bucket`` polls of its lane.
+
+    Polls grow denser over a fixed time span as data grows, so the bucket width is derived
+    per lane from its poll count and time span (one small aggregate) rather than fixed; a
+    busy airport gets narrower buckets and no bucket outgrows one task.
+    """
+    t = F.unix_seconds("polled_at")
+    spans = polls.groupBy(*lane).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(t).alias("_t0"), F.max(t).alias("_t1")
+    )
+    width = F.greatest(
+        F.lit(1).cast("bigint"),
+        F.floor((F.col("_t1") - F.col("_t0") + 1) * per_bucket / F.col("_n")).cast("bigint"),
+    )
+    spans = spans.select(*lane, "_t0", width.alias("_width"))
+    tagged = polls.join(spans, lane)
+    return tagged.withColumn("day", F.floor((t - F.col("_t0")) / F.col("_width")).cast("bigint")).drop("_t0", "_width")
+
+
+def late_polls(
+    spark: SparkSession, data_dir: str, late_after_minutes: int = 60, per_bucket: int = POLLS_PER_BUCKET
+) -> DataFrame:
     """Replies that landed more than an hour after polling, and whether a later poll overtook them.
 
-    "Overtaken" looks for an earlier landing among polls of the same airport and direction
-    with a later poll time: a running minimum of landing times over poll times taken in
-    descending order, so each poll is visited once.
+    "Overtaken" means that some poll of the same airport and direction with a later poll
+    time landed earlier. The earliest landing among later polls is taken per polling day
+    (a running minimum within the day) and, for the days after, from one summary row per
+    day, so the busiest airport is spread over its days instead of one window partition.
     """
-    polls = read_table(spark, data_dir, "polls")
+    lane = ["home_iata", "direction"]
+    polls = time_buckets(read_table(spark, data_dir, "polls"), lane, per_bucket)
     key = -F.unix_micros("polled_at")
-    later = Window.partitionBy("home_iata", "direction").orderBy(key).rangeBetween(Window.unboundedPreceding, -1)
+    later_same_day = Window.partitionBy(*lane, "day").orderBy(key).rangeBetween(Window.unboundedPreceding, -1)
+    per_day = polls.groupBy(*lane, "day").agg(F.min("landed_at").alias("day_min"))
+    later_days = Window.partitionBy(*lane).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    after = per_day.select(*lane, "day", F.min("day_min").over(later_days).alias("_after_days"))
     lateness = F.unix_seconds("landed_at") - F.unix_seconds("polled_at")
     out = polls.select(
-        "poll_id", "home_iata", "direction", "polled_at", "landed_at",
+        "poll_id", *lane, "day", "polled_at", "landed_at",
         lateness.alias("lateness_s"),
-        F.min("landed_at").over(later).alias("_earliest_later"),
-    )
-    return out.where(F.col("lateness_s") > late_after_minutes * 60).select(
-        "poll_id", "home_iata", "direction", "polled_at", "landed_at", "lateness_s",
-        F.coalesce(F.col("_earliest_later") < F.col("landed_at"), F.lit(False)).alias("overtaken"),
+        F.min("landed_at").over(later_same_day).alias("_later_today"),
+    ).where(F.col("lateness_s") > late_after_minutes * 60)
+    out = out.join(after, [*lane, "day"], "left")
+    earliest_later = F.least("_later_today", "_after_days")
+    return out.select(
+        "poll_id", *lane, "polled_at", "landed_at", "lateness_s",
+        F.coalesce(earliest_later < F.col("landed_at"), F.lit(False)).alias("overtaken"),
     )
 
 
-def poll_gaps(spark: SparkSession, data_dir: str, hours: int = 3) -> DataFrame:
+def _with_previous(times: DataFrame, lane: list[str], order: list[str]) -> DataFrame:
+    """Add ``prev``: the previous poll time in the lane, across bucket boundaries.
+
+    ``times`` carries the time bucket ``day`` (see ``time_buckets``). Within a bucket a lag
+    window finds it; the first poll of a bucket takes the last poll time of the lane's
+    previous bucket, found over one summary row per bucket.
+    """
+    w_day = Window.partitionBy(*lane, "day").orderBy(*order)
+    within = times.withColumn("_prev_today", F.lag("polled_at").over(w_day))
+    days = times.groupBy(*lane, "day").agg(F.max("polled_at").alias("_last"))
+    w_days = Window.partitionBy(*lane).orderBy("day")
+    before = days.select(*lane, "day", F.lag("_last").over(w_days).alias("_prev_day_last"))
+    joined = within.join(before, [*lane, "day"], "left")
+    return joined.withColumn("prev", F.coalesce("_prev_today", "_prev_day_last")).drop("_prev_today", "_prev_day_last")
+
+
+def poll_gaps(spark: SparkSession, data_dir: str, hours: int = 3, per_bucket: int = POLLS_PER_BUCKET) -> DataFrame:
     """Stretches where an airport and direction went unpolled for more than ``hours``."""
-    polls = valid_polls(read_table(spark, data_dir, "polls")).select("home_iata", "direction", "polled_at").distinct()
-    w = Window.partitionBy("home_iata", "direction").orderBy("polled_at")
-    with_prev = polls.withColumn("gap_start", F.lag("polled_at").over(w))
-    gap_s = F.unix_seconds("polled_at") - F.unix_seconds("gap_start")
+    lane = ["home_iata", "direction"]
+    polls = valid_polls(read_table(spark, data_dir, "polls")).select(*lane, "polled_at").distinct()
+    with_prev = _with_previous(time_buckets(polls, lane, per_bucket), lane, ["polled_at"])
+    gap_s = F.unix_seconds("polled_at") - F.unix_seconds("prev")
     return with_prev.where(gap_s > hours * 3600).select(
-        "home_iata", "direction", "gap_start", F.col("polled_at").alias("gap_end"),
+        *lane, F.col("prev").alias("gap_start"), F.col("polled_at").alias("gap_end"),
         F.floor(gap_s / 60).cast("bigint").alias("gap_min"),
     )
 
 
-def poll_sessions(spark: SparkSession, data_dir: str, quiet_hours: int = 2) -> DataFrame:
-    """Each airport's polls grouped into sessions separated by more than ``quiet_hours``."""
-    polls = valid_polls(read_table(spark, data_dir, "polls")).select("poll_id", "home_iata", "direction", "polled_at")
-    w = Window.partitionBy("home_iata").orderBy("polled_at", "poll_id")
-    gap_s = F.unix_seconds("polled_at") - F.unix_seconds(F.lag("polled_at").over(w))
-    starts = polls.withColumn("_new", F.coalesce((gap_s > quiet_hours * 3600).cast("int"), F.lit(1)))
-    sessions = starts.withColumn("_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return sessions.groupBy("home_iata", "_session").agg(
+def poll_sessions(
+    spark: SparkSession, data_dir: str, quiet_hours: int = 2, per_bucket: int = POLLS_PER_BUCKET
+) -> DataFrame:
+    """Each airport's polls grouped into sessions separated by more than ``quiet_hours``.
+
+    A poll starts a session when the previous poll of the airport is missing or more than
+    ``quiet_hours`` earlier. Session numbers are running counts of starts: within a day by a
+    window per time bucket, plus the starts of all earlier buckets from one row per bucket.
+    """
+    lane = ["home_iata"]
+    polls = valid_polls(read_table(spark, data_dir, "polls")).select("poll_id", *lane, "direction", "polled_at")
+    with_prev = _with_previous(time_buckets(polls, lane, per_bucket), lane, ["polled_at", "poll_id"])
+    gap_s = F.unix_seconds("polled_at") - F.unix_seconds("prev")
+    starts = with_prev.withColumn("_new", F.coalesce((gap_s > quiet_hours * 3600).cast("int"), F.lit(1)))
+    w_day = Window.partitionBy(*lane, "day").orderBy("polled_at", "poll_id").rowsBetween(Window.unboundedPreceding, 0)
+    starts = starts.withColumn("_today", F.sum("_new").over(w_day))
+    per_day = starts.groupBy(*lane, "day").agg(F.sum("_new").alias("_n"))
+    w_days = Window.partitionBy(*lane).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_day.select(*lane, "day", F.coalesce(F.sum("_n").over(w_days), F.lit(0)).alias("_before"))
+    sessions = starts.join(offsets, [*lane, "day"]).withColumn("_session", F.col("_before") + F.col("_today"))
+    return sessions.groupBy(*lane, "_session").agg(
         F.min("polled_at").alias("session_start"),
         F.max("polled_at").alias("session_end"),
         F.countDistinct("poll_id").alias("polls"),
