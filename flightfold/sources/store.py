@@ -48,14 +48,17 @@ class VersionedStore:
         return sorted(out)
 
     def complete_versions(self) -> list[int]:
-        return [
-            v for v in self._all_versions()
-            if self._fs.exists(self._path_cls(f"{self.version_dir(v)}/{MARKER}"))
-        ]
+        return [v for v in self._all_versions() if self._complete(v)]
+
+    def _complete(self, version: int) -> bool:
+        return self._fs.exists(self._path_cls(f"{self.version_dir(version)}/{MARKER}"))
 
     def latest(self) -> int | None:
-        done = self.complete_versions()
-        return done[-1] if done else None
+        """The newest complete version; checks folders newest first and stops at the first hit."""
+        for v in reversed(self._all_versions()):
+            if self._complete(v):
+                return v
+        return None
 
     def read(
         self, table: str, version: int | None = None, fmt: str = "parquet", options: dict | None = None,
@@ -103,7 +106,10 @@ class VersionedStore:
         return version, counts
 
     def has_tag(self, tag: str) -> bool:
-        """Whether a complete version carries ``tag``."""
-        return any(
-            self._fs.exists(self._path_cls(f"{self.version_dir(v)}/_TAG={tag}")) for v in self.complete_versions()
-        )
+        """Whether the newest complete version carries ``tag``.
+
+        A producer that publishes in sequence (such as a stream's micro-batches) and is retried
+        after publishing finds its own tag on the newest version, so only that one is checked.
+        """
+        v = self.latest()
+        return v is not None and self._fs.exists(self._path_cls(f"{self.version_dir(v)}/_TAG={tag}"))

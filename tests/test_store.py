@@ -19,3 +19,6 @@ def test_versions_are_numbered_and_failed_writes_are_invisible(spark, scratch_di
     v3, _ = store.publish({"t": spark.range(2)}, tag="batch-7")
     assert v3 == 3 and store.latest() == 3 and store.has_tag("batch-7") and not store.has_tag("batch-8")
     assert store.read("t", 1).count() == 5 and store.read("t").count() == 2
+    store.publish({"t": spark.range(1)}, tag="batch-8")
+    assert store.has_tag("batch-8") and not store.has_tag("batch-7")
+    assert store.complete_versions() == [1, 3, 4]
