@@ -2,9 +2,10 @@
 
 Texts are equal when they agree after white space is deleted. Sampled splitters deal the
 normalised texts into ranges; within a range an external sort puts equal texts next to each
-other, and each is compared in full with its neighbour. A range key has a salt after the text,
-so copies of one text, however many, are spread over several ranges; what each finds (one row
-for a run of equal texts) is then joined by digest.
+other, and each is compared in full with its neighbour. Splitters are a text's first characters, a
+hash and a salt: they stay small however long the texts are, and copies of one text, however many,
+are spread over several ranges. What each range finds (one row for a run of equal texts) is then
+joined by digest.
 """
 
 from __future__ import annotations
@@ -35,9 +36,12 @@ def duplicate_classes(docs: DataFrame, salts: int = 64) -> DataFrame:
         F.regexp_replace(text, WHITE_SPACE, "").alias("content"),
         F.length(text).alias("length"),
     )
-    keys = ["content", "salt"]
-    ranged = rows.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(salts))).repartitionByRange(*keys)
-    runs = ranged.sortWithinPartitions(*keys).groupBy(*keys).agg(
+    dealt = ["lead", "hash", "salt"]
+    ranged = rows.select(
+        "*", F.substring("content", 1, 32).alias("lead"), F.xxhash64("content").alias("hash"),
+        F.pmod(F.xxhash64("doc_id"), F.lit(salts)).alias("salt"),
+    ).repartitionByRange(*dealt)
+    runs = ranged.sortWithinPartitions(*dealt, "content").groupBy(*dealt, "content").agg(
         F.min(_preference(F.col("length"), F.col("doc_id"))).alias("best"), F.count(F.lit(1)).alias("size")
     )
     classes = (

@@ -45,8 +45,9 @@ class Piece:
 class HarmonicPacker:
     """Packs documents one after the other; ``rows`` gathers (piece, sequence, offset).
 
-    Pieces under capacity / ``classes`` share the last class, whose sequences close when the
-    piece doesn't fit. Free space under ``least_piece`` tokens stays padding.
+    Pieces under capacity / ``classes`` share the last class, whose sequences close when the next
+    piece doesn't fit. Free space waits for a document longer than a sequence, or for any document
+    once over ``most_gaps`` sequences have some; under ``least_piece`` tokens it stays padding.
     """
 
     def __init__(self, capacity: int, first_sequence: int = 0, classes: int = 8, least_piece: int = 16, most_gaps: int = 4):
