@@ -62,7 +62,7 @@ def format_conversations(turns: DataFrame, tokenizer: str, trained_role: str = "
     dealt = rows.repartition("conv_id").sortWithinPartitions(*order).select("conv_id", "text", "role")
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TokenEncoder(tokenizer)
+        encoder = TokenEncoder.of_worker(tokenizer)
         size = encoder.library.get_vocab_size()
         turn, text_mark, end = (np.array([size + i], "<u4").tobytes() for i in range(3))
         current: tuple[int | None, list, list] | None = None
@@ -111,7 +111,7 @@ def read_conversations(formatted: DataFrame, tokenizer: str) -> DataFrame:
     names = ["conv_id", "turns", "loss_text", "formatted_chars"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = TokenEncoder(tokenizer).library
+        library = TokenEncoder.of_worker(tokenizer).library
         size = library.get_vocab_size()
 
         def texts(segments: list[np.ndarray]) -> list[str]:

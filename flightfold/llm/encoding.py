@@ -15,6 +15,7 @@ import re
 from array import array
 from collections.abc import Iterable
 from itertools import chain
+from typing import ClassVar
 
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _SPACE_AFTER_SPACE = re.compile(f"[{_SPACE}] ")
@@ -54,6 +55,14 @@ class TokenEncoder:
         self._chars, self._most_chars = 0, most_chars
 
     _kept, _joined = staticmethod(_packed), b"".join
+    _shared: ClassVar[dict] = {}
+
+    @classmethod
+    def of_worker(cls, path: str, *first_only) -> TokenEncoder:
+        """This process's encoder for ``path``, so that tasks inherit what earlier ones learned."""
+        if (cls, path) not in cls._shared:
+            cls._shared[cls, path] = cls(path, *first_only)
+        return cls._shared[cls, path]
 
     def _whole(self, texts: list[str]) -> list:
         return [self._kept(e) for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]

@@ -126,7 +126,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024) -> Dat
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TokenEncoder(tokenizer)
+        encoder = TokenEncoder.of_worker(tokenizer)
         packer = HarmonicPacker(capacity, first_sequence=TaskContext.get().partitionId() << 36)
 
         def placed() -> pa.RecordBatch:

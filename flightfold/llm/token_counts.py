@@ -62,7 +62,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 1024, table_size:
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = TokenCounter(tokenizer, shared.value).encode if by_piece else _sentencepiece_counts(tokenizer)
+        counts = TokenCounter.of_worker(tokenizer, shared.value).encode if by_piece else _sentencepiece_counts(tokenizer)
         for batch in slices(batches):
             texts = pc.fill_null(batch.column(1), "")
             yield pa.RecordBatch.from_arrays(
