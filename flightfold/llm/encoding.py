@@ -38,7 +38,7 @@ class TokenEncoder:
     remembers pieces of ``most_chars`` characters in all and forgets them when that is reached.
     """
 
-    def __init__(self, path: str, most_chars: int = 9_000_000):
+    def __init__(self, path: str, most_chars: int = 16_000_000):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -107,7 +107,7 @@ class TokenCounter(TokenEncoder):
 
     _kept, _joined = staticmethod(len), staticmethod(sum)
 
-    def __init__(self, path: str, frequent: dict[str, int], most_chars: int = 9_000_000):
+    def __init__(self, path: str, frequent: dict[str, int], most_chars: int = 16_000_000):
         super().__init__(path, most_chars)
         self._frequent = frequent
         self._forget()
