@@ -26,7 +26,7 @@ END = b"\x00\x00\x00\x00"
 def write_token_files(docs: DataFrame, tokenizer: str, path: str, block_ids: int = 1 << 20) -> None:
     """Write the token ids of each row's whole ``text``, each followed by id 0, to a new folder.
 
-    Rows go in the order of doc_id (null last), then text; a null text counts as empty. A block is
+    Rows go in the order of doc_id (null last), equal ones by a hash of the text; a null text counts as empty. A block is
     closed by the document that brings it to ``block_ids`` ids. Other columns are ignored; an empty
     table gives files without rows.
     """
@@ -62,8 +62,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, block_ids: int
             yield block()
 
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    order = [F.asc_nulls_last("doc_id"), F.asc_nulls_first(F.xxhash64("text"))]
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(F.asc_nulls_last("doc_id"), "text")
+    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     ordered.mapInArrow(encode, BLOCK).write.parquet(path)
 
 
