@@ -170,16 +170,17 @@ def _learn_stems(texts: pa.Array, toxic: np.ndarray, least: float, odds: float)
     return names[(support >= max(4, least * toxic.sum())) & (ratio >= odds)]
 
 
-def fit_toxicity(labelled: DataFrame, sample: int = 3000, least: float = 0.002, odds: float = 20.0) -> ToxicityModel:
-    """Learn from rows (text, toxic 0/1): at most ``sample`` of each label, in the order of a hash.
+def fit_toxicity(labelled: DataFrame, least: float = 0.002, odds: float = 20.0) -> ToxicityModel:
+    """Learn from all rows (text, toxic 0/1), which come to the driver: give it a bounded sample.
 
-    A stem needs ``least`` of the toxic texts (four at least: fewer happen by chance) and to be ``odds`` times as common
-    there as in clean ones. Rows without a label are left out. Without rows of both labels every score is 0.5 or less.
+    A stem needs ``least`` of the toxic texts (four at least: fewer happen by chance) and to be
+    ``odds`` times as common there as in clean ones. Rows without a label are left out. Without
+    rows of both labels every score is under 0.5.
     """
-    rows = labelled.where("toxic in (0, 1)").select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic"))
-    parts = [rows.where(F.col("toxic") == k).orderBy(F.xxhash64("text")).limit(sample).toArrow() for k in (0, 1)]
-    table = pa.concat_tables(parts).combine_chunks()
-    if not table.num_rows or not all(p.num_rows for p in parts):
+    table = labelled.where("toxic in (0, 1)").select(
+        F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic")
+    ).toArrow().combine_chunks()
+    if len(set(table["toxic"].to_pylist())) < 2:
         return ToxicityModel(np.zeros(0, np.uint64), np.array([-3.0, 0, 0]))
     texts, toxic = table["text"].combine_chunks(), table["toxic"].to_numpy() == 1
     model = ToxicityModel(_learn_stems(texts, toxic, least, odds))
@@ -214,10 +215,14 @@ def held_out(doc_id: str) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def fit_on_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Learn from the labelled documents that are not held out."""
-    known = labels.where("toxic is not null").select("doc_id", "toxic").dropDuplicates(["doc_id"])
-    return fit_toxicity(docs.where(~held_out("doc_id")).select("doc_id", "text").join(known, "doc_id"))
+def fit_on_labels(docs: DataFrame, labels: DataFrame, sample: int = 3000) -> ToxicityModel:
+    """Learn from labelled documents that are not held out, at most ``sample`` ids of each label.
+
+    The ids are the first in the order of a hash. Only they are joined with the documents.
+    """
+    known = labels.where(~held_out("doc_id")).select("doc_id", "toxic").dropDuplicates(["doc_id"])
+    some = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for k in (0, 1)]
+    return fit_toxicity(docs.select("doc_id", "text").join(F.broadcast(some[0].union(some[1])), "doc_id"))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
