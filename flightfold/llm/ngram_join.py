@@ -27,6 +27,7 @@ from flightfold.llm.text import WHITE_SPACE, SpanHash, lower_ascii, mix, read_do
 from flightfold.operators.components import connected_components
 
 WORD = ~np.isin(np.arange(256), list(WHITE_SPACE))
+SLICE = 1 << 20  # bytes of text held as n-grams at once
 
 
 def _sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -51,7 +52,7 @@ def ngram_sets(docs: DataFrame, width: int) -> DataFrame:
     """Per row doc_id, n_shingles and node, a fingerprint that equal sets share (null if empty)."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, SLICE):
             _, size, node = _sets(batch.column(1), width)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(size.astype(np.int64)), pa.array(node, mask=size == 0)], ["doc_id", "n_shingles", "node"]
@@ -70,7 +71,7 @@ def _shared_ngrams(docs: DataFrame, width: int, percent: int) -> DataFrame:
         seen: set[int] = set()
 
         def entries():
-            for batch in slices(batches):
+            for batch in slices(batches, SLICE):
                 grams, size, node = _sets(batch.column(1), width)
                 new = np.zeros(len(size), bool)  # the first of equal sets speaks for all in this task
                 for i in np.flatnonzero(size):

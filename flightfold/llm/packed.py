@@ -38,7 +38,7 @@ def _row_batch(parts: list[tuple[np.ndarray, Columns]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(list(arrays.values()), list(arrays))
 
 
-def deal(entries: Iterable[tuple[np.ndarray, Columns]], most: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+def deal(entries: Iterable[tuple[np.ndarray, Columns]], most: int = 1_000_000) -> Iterator[pa.RecordBatch]:
     """Rows of packed arrays from (bucket of each entry, columns), about ``most`` entries at a time."""
     parts, size = [], 0
     for bucket, columns in entries:
