@@ -9,9 +9,9 @@ The global order of n-grams is cut into fragments. Each fragment sees its part o
    fragment counts the overlap of its own part, and the sum per pair decides exactly.
 
 Copies of one set of n-grams are one node from the start. In a group of near copies each document is
-first compared with one pivot; only pairs that stay in different components and whose distances to
-a common pivot allow a link (the Jaccard distance is a metric) are compared later, so a group costs
-about its size, not its square.
+first compared with one pivot. Later only pairs are compared that stay in different components, whose
+distances to a common pivot allow a link (the Jaccard distance is a metric) and whose remaining
+n-grams could still be enough, so a group costs about its size, not its square.
 """
 
 from __future__ import annotations
@@ -64,8 +64,8 @@ def ngram_sets(docs: DataFrame, width: int) -> DataFrame:
 def _shared_ngrams(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Nodes with enough shared n-grams to have a partner: node, n, grams (rarest first)."""
     buckets = bucket_count(docs.sparkSession)
-    sent = {"gram": "u8", "node": "i8", "n": "u4"}
-    shared = sent | {"df": "u4"}
+    sent = {"low": "u4", "high": "u1", "node": "i8", "n": "u4"}  # 40 bits of an n-gram besides its bucket
+    shared = {"gram": "u8", "node": "i8", "n": "u4", "df": "u4"}
 
     def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -81,12 +81,13 @@ def _shared_ngrams(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 keep = np.repeat(new, size)
                 grams, size, node = grams[keep], size[new], node[new]
                 yield spread(grams, buckets), {
-                    "gram": grams, "node": np.repeat(node, size), "n": np.repeat(size, size).astype(np.uint32)
+                    "low": grams.astype(np.uint32), "high": (grams >> np.uint64(32)).astype(np.uint8), "node": np.repeat(node, size), "n": np.repeat(size, size).astype(np.uint32)
                 }
 
         yield from deal(entries())
 
-    def find_shared(_: int, c: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    def find_shared(bucket: int, c: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        c["gram"] = np.uint64(bucket << 40) | (c["high"].astype(np.uint64) << np.uint64(32)) | c["low"]
         order = np.argsort(c["gram"], kind="stable")
         gram = c["gram"][order]
         same = gram[1:] == gram[:-1]
@@ -99,7 +100,9 @@ def _shared_ngrams(docs: DataFrame, width: int, percent: int) -> DataFrame:
         _, run, df = np.unique(c["gram"][order], return_inverse=True, return_counts=True)
         df = df[run]
         order, df = order[df > 1], df[df > 1]
-        columns = {k: c[k][order] for k in sent} | {"df": df.astype(np.uint32)}
+        by_node = np.argsort(c["node"][order], kind="stable")  # packed arrays compress well in this order
+        order, df = order[by_node], df[by_node]
+        columns = {k: c[k][order] for k in ("gram", "node", "n")} | {"df": df.astype(np.uint32)}
         yield from deal([(spread(mix(columns["node"].view(np.uint64)), buckets), columns)])
 
     def gather(_: int, c: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -137,17 +140,17 @@ def overlaps(pairs: DataFrame, sets: DataFrame, fragments: int = 4) -> DataFrame
     return partial.groupBy("a", "b", "n_a", "n_b").agg(F.sum("common").alias("common"))
 
 
-def _similar_sizes(percent: int):
-    return 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-
-
 def link_components(sets: DataFrame, percent: int) -> DataFrame:
     """Components of nodes whose sets have a Jaccard similarity of ``percent`` / 100 or more."""
-    spare = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n") - F.size("grams"))
-    prefix = sets.where(spare > 0).select("node", "n", F.explode(F.slice("grams", F.lit(1), spare.cast("int"))).alias("gram")).checkpoint()
+    alone = F.col("n") - F.size("grams")  # n-grams that no other set has come first in the order
+    length = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - alone
+    prefix = sets.where(length > 0).select(
+        "node", "n", alone.alias("alone"), F.posexplode(F.slice("grams", F.lit(1), length.cast("int"))).alias("at", "gram")
+    ).checkpoint()
     linked = 100 * F.col("common") >= percent * (F.col("n_a") + F.col("n_b") - F.col("common"))
 
-    pivots = prefix.groupBy("gram").agg(F.min("node").alias("a"))
+    # The set with the fewest n-grams of its own is nearest to what a group's copies have in common.
+    pivots = prefix.groupBy("gram").agg(F.min_by("node", F.struct("alone", "node")).alias("a"))
     pairs = prefix.join(pivots, "gram").where("a != node").select("a", F.col("node").alias("b")).distinct()
     compared = overlaps(pairs, sets).withColumn("linked", linked).withColumn(
         "distance", 1 - F.col("common") / (F.col("n_a") + F.col("n_b") - F.col("common"))
@@ -160,13 +163,19 @@ def link_components(sets: DataFrame, percent: int) -> DataFrame:
     rows = (
         prefix.join(pivots.withColumnRenamed("a", "pivot"), "gram").join(component, "node", "left")
         .join(to_pivot, ["pivot", "node"], "left")
-        .select("gram", "node", "n", F.coalesce("component", "node").alias("component"), F.coalesce("distance", F.lit(0.0)).alias("distance"))
+        .select(
+            "gram", "node", "n", (F.col("n") - F.col("alone") - F.col("at")).alias("left"),
+            F.coalesce("component", "node").alias("component"), F.coalesce("distance", F.lit(0.0)).alias("distance"),
+        )
     )
     mixed = rows.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     rows = rows.join(mixed.select("gram"), "gram")
-    sides = [rows.select("gram", *(F.col(c).alias(f"{x}_{y}") for c, x in (("node", "node"), ("n", "n"), ("component", "of"), ("distance", "far")) for y in [side])) for side in "ab"]
-    near = F.abs(F.col("far_a") - F.col("far_b")) <= 1 - percent / 100 + 1e-9
-    rest = sides[0].join(sides[1], "gram").where((F.col("node_a") < F.col("node_b")) & (F.col("of_a") != F.col("of_b")) & near & _similar_sizes(percent))
+    a, b = (rows.select("gram", *(F.col(c).alias(f"{c}_{side}") for c in rows.columns if c != "gram")) for side in "ab")
+    apart = (F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b"))
+    near = F.abs(F.col("distance_a") - F.col("distance_b")) <= 1 - percent / 100 + 1e-9
+    # At the first n-gram two sets share, what is left of either bounds their overlap.
+    enough = (100 + percent) * F.least("left_a", "left_b") >= percent * (F.col("n_a") + F.col("n_b"))
+    rest = a.join(b, "gram").where(apart & near & enough)
     rest = rest.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
     more = overlaps(rest, sets).where(linked).select("a", "b")
     return connected_components(links.unionByName(more))

@@ -74,6 +74,8 @@ def _repeated(_: int, c: dict[str, np.ndarray], buckets: int) -> Iterator[pa.Rec
     same = digit[1:] == digit[:-1]
     group = np.r_[False, same] | np.r_[same, False]
     text, at = text[group], at[group]
+    order = np.lexsort((at, text))  # packed arrays compress well in this order
+    text, at = text[order], at[order]
     yield from deal([(spread(mix(text.view(np.uint64)), buckets), {"text": text, "at": at})])
 
 
