@@ -17,8 +17,8 @@ Columns = dict[str, np.ndarray]
 
 
 def bucket_count(spark: SparkSession) -> int:
-    """Two buckets per shuffle partition, up to 65,536."""
-    return min(1 << 16, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """Two buckets per shuffle partition, at least 128 (so groups are small) and up to 65,536."""
+    return min(1 << 16, max(128, 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
 def spread(values: np.ndarray, buckets: int) -> np.ndarray:

@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from flightfold.llm.packed import bucket_count, deal, packed_schema, per_bucket, spread
 from flightfold.llm.text import SpanHash, mix, read_documents, slices, utf8
@@ -27,7 +27,7 @@ from flightfold.llm.text import SpanHash, mix, read_documents, slices, utf8
 _GRAM = 16  # bytes whose hash decides on anchors
 _SENT = {"digit": "u8", "text": "i8", "at": "u4"}
 _FOUND = {"text": "i8", "at": "u4"}
-SLICE = 1 << 20
+SLICE = 1 << 19  # bytes of text held as suffixes at once
 
 
 def _extent(length: int) -> tuple[int, int]:
@@ -142,23 +142,17 @@ def _windows_of(length: int) -> Callable:
     return entries
 
 
-def _may_be_in(keys: DataFrame, bits: int = 23) -> Column:
-    """A test of text_key against ``keys`` by a bitmap of fixed size: it may err towards true only."""
-    place = F.col("text_key").bitwiseAND((1 << bits) - 1)
-    words = keys.select(F.shiftrightunsigned(place, 6).alias("word"), F.expr("shiftleft(1L, cast(text_key & 63 as int))").alias("bit"))
-    bitmap = np.zeros(1 << (bits - 6), np.int64)
-    for word, bit in words.groupBy("word").agg(F.bit_or("bit")).toLocalIterator():
-        bitmap[word] = bit
-    shared = keys.sparkSession.sparkContext.broadcast(bitmap)
+def _marked(rows: DataFrame, keys: DataFrame, bits: int = 23) -> DataFrame:
+    """Add ``marked``: false only if text_key is surely not in ``keys``.
 
-    @F.pandas_udf("boolean")
-    def test(key):
-        import pandas as pd
-
-        key = key.to_numpy()
-        return pd.Series((shared.value[(key & ((1 << bits) - 1)) >> 6] >> (key & 63)) & 1 == 1)
-
-    return test("text_key")
+    It reads a bitmap of at most 2 ** bits places, whose words every task gets however many keys
+    there are; with very many, more rows are marked than need be.
+    """
+    word = F.shiftrightunsigned(F.col("text_key"), 64 - bits + 6)
+    bit = F.expr("shiftleft(1L, cast(text_key & 63 as int))")
+    words = keys.select(word.alias("word"), bit.alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("set"))
+    looked_up = rows.withColumn("word", word).join(F.broadcast(words), "word", "left")
+    return looked_up.withColumn("marked", F.coalesce(F.col("set").bitwiseAND(bit) != 0, F.lit(False))).drop("word", "set")
 
 
 def find_repeats(rows: DataFrame, length: int) -> DataFrame:
@@ -168,7 +162,7 @@ def find_repeats(rows: DataFrame, length: int) -> DataFrame:
     """
     buckets = bucket_count(rows.sparkSession)
     anchored = _pass(rows, _slices_of(length), buckets).checkpoint()
-    some = rows.where(_may_be_in(anchored)).join(anchored, "text_key").select("text_key", "text", "found")
+    some = _marked(rows, anchored).where("marked").join(anchored, "text_key").select("text_key", "text", "found")
     return _pass(some, _windows_of(length), buckets)
 
 
@@ -207,10 +201,10 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
             columns = [batch.column(0), *(pa.array(v, pa.int64()) for v in (sizes, removed, spans)), pa.array(kept, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    marked = _may_be_in(marks)
-    near = rows.where(marked).join(marks, "text_key", "left").select("doc_id", "text", "found", "copied")
+    tested = _marked(rows, marks)
+    near = tested.where("marked").join(marks, "text_key", "left").select("doc_id", "text", "found", "copied")
     none = F.lit(0).cast("bigint")
-    whole = rows.where(~marked).select(
+    whole = tested.where("not marked").select(
         "doc_id", F.octet_length("text").cast("bigint").alias("n_bytes"), none.alias("n_removed"), none.alias("n_spans"),
         F.col("text").cast("binary").alias("kept"),
     )
