@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from flightfold.llm.packed import bucket_count, deal, packed_schema, per_bucket, spread
+from flightfold.llm.packed import bucket_count, deal, packed_schema, per_bucket, repeated, spread
 from flightfold.llm.text import WHITE_SPACE, SpanHash, lower_ascii, mix, read_documents, slices, utf8, windows, word_spans
 from flightfold.operators.components import connected_components
 
@@ -89,9 +89,7 @@ def _shared_ngrams(docs: DataFrame, width: int, percent: int) -> DataFrame:
     def find_shared(bucket: int, c: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
         c["gram"] = np.uint64(bucket << 40) | (c["high"].astype(np.uint64) << np.uint64(32)) | c["low"]
         order = np.argsort(c["gram"], kind="stable")
-        gram = c["gram"][order]
-        same = gram[1:] == gram[:-1]
-        order = order[np.r_[False, same] | np.r_[same, False]]
+        order = order[repeated(c["gram"][order])]
         order = order[np.lexsort((c["node"][order], c["gram"][order]))]
         gram, node = c["gram"][order], c["node"][order]
         new = np.ones(len(order), bool)  # several tasks may have sent one node

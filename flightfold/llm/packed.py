@@ -26,6 +26,15 @@ def spread(values: np.ndarray, buckets: int) -> np.ndarray:
     return ((values >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.uint16)
 
 
+def repeated(values: np.ndarray) -> np.ndarray:
+    """Which of sorted values occur more than once."""
+    same = values[1:] == values[:-1]
+    out = np.zeros(len(values), bool)
+    out[1:] = same
+    out[:-1] |= same
+    return out
+
+
 def _row_batch(parts: list[tuple[np.ndarray, Columns]]) -> pa.RecordBatch:
     bucket = np.concatenate([b for b, _ in parts])
     order = np.argsort(bucket, kind="stable")

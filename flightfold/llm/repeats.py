@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from flightfold.llm.packed import bucket_count, deal, packed_schema, per_bucket, spread
+from flightfold.llm.packed import bucket_count, deal, packed_schema, per_bucket, repeated, spread
 from flightfold.llm.text import SpanHash, mix, read_documents, slices, utf8
 
 _GRAM = 16  # bytes whose hash decides on anchors
@@ -64,15 +64,13 @@ def _anchors(rank: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
 def _repeated(_: int, c: dict[str, np.ndarray], buckets: int) -> Iterator[pa.RecordBatch]:
     """Entries whose digits another place shares, dealt to their texts."""
     order = np.argsort(c["digit"], kind="stable")
-    same = c["digit"][order][1:] == c["digit"][order][:-1]
-    order = order[np.r_[False, same] | np.r_[same, False]]
+    order = order[repeated(c["digit"][order])]
     order = order[np.lexsort((c["at"][order], c["text"][order], c["digit"][order]))]
     digit, text, at = (c[k][order] for k in _SENT)
     new = np.ones(len(order), bool)  # several tasks may have sent one text
     new[1:] = (digit[1:] != digit[:-1]) | (text[1:] != text[:-1]) | (at[1:] != at[:-1])
     digit, text, at = digit[new], text[new], at[new]
-    same = digit[1:] == digit[:-1]
-    group = np.r_[False, same] | np.r_[same, False]
+    group = repeated(digit)
     text, at = text[group], at[group]
     order = np.lexsort((at, text))  # packed arrays compress well in this order
     text, at = text[order], at[order]
