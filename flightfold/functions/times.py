@@ -13,7 +13,7 @@ from flightfold.schemas import Profile
 
 # Accepted time texts, after '/' in the date is read as '-': a date, optionally followed by
 # ' ' or 'T', hours and minutes, optionally seconds and a fraction of a second.
-WALL_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$"
+WALL_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -34,7 +34,7 @@ def parse_wall_time(text: str | Column) -> Column:
 def parse_count(text: str | Column) -> Column:
     """Parse an optionally signed run of digits into an int; anything else is null."""
     t = _col(text)
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("int"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast("int"))
 
 
 def null_tokens(text: str | Column, tokens: tuple[str, ...] = ("NA", "")) -> Column:

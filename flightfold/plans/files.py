@@ -123,7 +123,7 @@ def export_history(spark: SparkSession, history: DataFrame, d: Direction, store_
     frame = export_csv_frame(history, d)
     store = VersionedStore(spark, store_root)
     version, _ = store.publish({"csv": frame.coalesce(1)}, fmt="csv", options=CSV_EXPORT_OPTIONS)
-    back = store.read("csv", version, fmt="csv", options={**CSV_EXPORT_OPTIONS, "nullValue": "NA", "inferSchema": "false"})
+    back = store.read("csv", version, fmt="csv", options={**CSV_EXPORT_OPTIONS, "multiLine": "true", "inferSchema": "false"})
     typed = type_history(back, d)
     width = min(d.export_width, len(d.history_columns))
     return with_file_position(typed, "export_pos").select("export_pos", *[n for n, _ in d.history_columns[:width]])

@@ -22,29 +22,22 @@ REPLY_SCHEMA = T.StructType([
     ])), True),
     T.StructField(CORRUPT, T.StringType(), True),
 ])
-# A looser read of the same body, to tell a body that is not JSON at all from one whose
-# 'response' is missing or not an array.
-PROBE_SCHEMA = T.StructType([
-    T.StructField("response", T.StringType(), True),
-    T.StructField(CORRUPT, T.StringType(), True),
-])
 _OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 FILE_NAME_PATTERN = r"direction=([^/]+)/home_iata=([^/]+)/([0-9]+)\.json$"
 
 
-def _reject_reason(reply: Column, probe_body: Column, body: Column) -> Column:
+def _reject_reason(reply: Column, body: Column) -> Column:
     """Null for an accepted body, else 'invalid_json' or 'no_response'.
 
-    The looser probe parse only runs for bodies the first parse did not accept.
+    A body must be one JSON document: as the only element of an array it makes one of length 1,
+    while text after the document, or a document cut short, makes none.
     """
-    complete = body.rlike(r"\}\s*$")
-    accepted = reply[CORRUPT].isNull() & reply["response"].isNotNull() & complete
-    probe = F.from_json(probe_body, PROBE_SCHEMA, _OPTIONS)
-    is_json = (probe[CORRUPT].isNull() & complete) | F.json_array_length(body).isNotNull()
+    single = F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
+    accepted = reply[CORRUPT].isNull() & reply["response"].isNotNull()
     return (
-        F.when(accepted, F.lit(None).cast("string"))
-        .when(~is_json, F.lit("invalid_json"))
-        .otherwise(F.lit("no_response"))
+        F.when(~single, F.lit("invalid_json"))
+        .when(~accepted, F.lit("no_response"))
+        .otherwise(F.lit(None).cast("string"))
     )
 
 
@@ -52,7 +45,7 @@ def classify_files(files: DataFrame) -> DataFrame:
     """Parse each landed file once; add ``reply`` (the parsed body) and ``reason``."""
     reply = F.from_json("body", REPLY_SCHEMA, _OPTIONS)
     return files.withColumn("reply", reply).withColumn(
-        "reason", _reject_reason(F.col("reply"), F.col("body"), F.col("body"))
+        "reason", _reject_reason(F.col("reply"), F.col("body"))
     )
 
 

@@ -64,12 +64,16 @@ class VersionedStore:
         self, table: str, version: int | None = None, fmt: str = "parquet", options: dict | None = None,
         schema=None,
     ) -> DataFrame | None:
-        """Rows of ``table`` in the given (default: newest complete) version, or None."""
-        v = self.latest() if version is None else version
-        if v is None:
-            return None
-        path = self.table_path(v, table)
-        if not self._fs.exists(self._path_cls(path)):
+        """Rows of ``table`` as of the given (default: newest complete) version, or None.
+
+        A version holds only the tables its run published; the others stay as the last complete
+        version before it that has them.
+        """
+        for v in reversed(self._all_versions()):
+            path = self.table_path(v, table)
+            if (version is None or v <= version) and self._complete(v) and self._fs.exists(self._path_cls(path)):
+                break
+        else:
             return None
         reader = self.spark.read.format(fmt).options(**(options or {}))
         if schema is not None:

@@ -15,6 +15,7 @@ recognised by its tag and skipped.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -74,7 +75,9 @@ def stream_history_upsert(
     """
     if layout not in ("versions", "by_date"):
         raise ValueError(f"unknown history layout {layout!r}")
-    quarantine = f"{store_root.rstrip('/')}/_quarantine"
+    # Batch numbers count within one stream, so its checkpoint folder tells its batches from others'.
+    stream = f"{d.name}-{hashlib.sha256(checkpoint.encode()).hexdigest()[:16]}"
+    quarantine = f"{store_root.rstrip('/')}/_quarantine/stream={stream}"
     dated = f"{store_root.rstrip('/')}/history"
 
     def quarantine_rejects(batch: DataFrame, batch_id: int) -> None:
@@ -97,7 +100,7 @@ def stream_history_upsert(
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         store = VersionedStore(spark, store_root)
-        tag = f"batch-{batch_id}"
+        tag = f"{stream}-batch-{batch_id}"
         if store.has_tag(tag):
             log.info("%s: batch %d already published, skipped", d.name, batch_id)
             return

@@ -59,3 +59,11 @@ def test_missing_optional_keys_are_typed_nulls(spark):
     assert len(rows) == 1
     for col in ("dep_estimated", "dep_actual", "arr_estimated", "arr_actual", "delayed"):
         assert getattr(rows[0], col) is None
+
+
+def test_a_body_is_one_json_document(spark):
+    bodies = ['{"response": []} {"x": 1}', '{"response": []}, {"x": 1}', "null", "42", '"Service unavailable"', "", '{"response": []}\n']
+    files = _files(spark, [(name("departures", "JER", 1710072000 + i), body) for i, body in enumerate(bodies)])
+    reasons = {r.file_id: r.reason for r in landed.rejected_files(files).collect()}
+    bad, no_response = "invalid_json", "no_response"
+    assert reasons == {0: bad, 1: bad, 2: no_response, 3: no_response, 4: no_response, 5: bad}

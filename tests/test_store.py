@@ -22,3 +22,11 @@ def test_versions_are_numbered_and_failed_writes_are_invisible(spark, scratch_di
     store.publish({"t": spark.range(1)}, tag="batch-8")
     assert store.has_tag("batch-8") and not store.has_tag("batch-7")
     assert store.complete_versions() == [1, 3, 4]
+
+
+def test_a_table_left_out_of_a_version_keeps_its_last_rows(spark, scratch_dir):
+    store = VersionedStore(spark, f"{scratch_dir}/store")
+    store.publish({"departures": spark.range(3), "arrivals": spark.range(4)})
+    store.publish({"departures": spark.range(5)})
+    assert (store.read("departures").count(), store.read("arrivals").count()) == (5, 4)
+    assert store.read("departures", 1).count() == 3 and store.read("other") is None

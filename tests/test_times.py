@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from flightfold.functions.times import local_cutoff, observation_stamp, parse_wall_time, whole_minutes
+from flightfold.functions.times import local_cutoff, observation_stamp, parse_count, parse_wall_time, whole_minutes
 from flightfold.schemas import WITH_CARRIER_RULES
 
 from tables import utc
@@ -58,3 +58,8 @@ def test_whole_minutes(spark):
     df = spark.createDataFrame([(dt.datetime(2026, 1, 1, 10, 0), dt.datetime(2026, 1, 1, 9, 45))], "a timestamp_ntz, b timestamp_ntz")
     assert df.select(whole_minutes("a", "b").alias("m")).first().m == -15
     assert df.select(whole_minutes(F.col("b"), F.col("a")).alias("m")).first().m == 15
+
+
+def test_a_trailing_line_break_is_not_a_time_or_a_count(spark):
+    df = spark.createDataFrame([("2026-03-04 10:00\n", "5\n"), ("2026-03-04 10:00", "5")], "t string, n string")
+    assert [tuple(r) for r in df.select(parse_wall_time("t").isNull(), parse_count("n")).collect()] == [(True, None), (False, 5)]
