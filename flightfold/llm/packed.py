@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 Columns = dict[str, np.ndarray]
+_ZSTD = pa.Codec("zstd", compression_level=1)
+_FEW = 64  # values that aren't worth compressing
 
 
 def bucket_count(spark: SparkSession) -> int:
@@ -35,6 +37,28 @@ def repeated(values: np.ndarray) -> np.ndarray:
     return out
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Differences of neighbours, compressed byte by byte from low to high: runs and slow growth vanish.
+
+    The number of values comes first, or 0 before a few plain ones.
+    """
+    if len(values) < _FEW:
+        return bytes(4) + values.tobytes()
+    size = values.itemsize
+    steps = values.view(f"u{size}").copy()
+    steps[1:] -= values.view(f"u{size}")[:-1]
+    planes = np.ascontiguousarray(steps.view(np.uint8).reshape(-1, size).T)
+    return len(values).to_bytes(4, "little") + _ZSTD.compress(planes, asbytes=True)
+
+
+def _unpacked(packed: bytes, kind: str) -> np.ndarray:
+    count, size = int.from_bytes(packed[:4], "little"), np.dtype(kind).itemsize
+    if not count:
+        return np.frombuffer(packed, kind, offset=4)
+    planes = np.frombuffer(_ZSTD.decompress(packed[4:], count * size), np.uint8).reshape(size, count)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(f"u{size}").ravel(), dtype=f"u{size}").view(kind)
+
+
 def _row_batch(parts: list[tuple[np.ndarray, Columns]]) -> pa.RecordBatch:
     bucket = np.concatenate([b for b, _ in parts])
     order = np.argsort(bucket, kind="stable")
@@ -43,7 +67,7 @@ def _row_batch(parts: list[tuple[np.ndarray, Columns]]) -> pa.RecordBatch:
     arrays = {"bucket": pa.array(present.astype(np.int32))}
     for name in parts[0][1]:
         values = np.concatenate([c[name] for _, c in parts])[order]
-        arrays[name] = pa.array([values[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())
+        arrays[name] = pa.array([_packed(values[a:b]) for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())
     return pa.RecordBatch.from_arrays(list(arrays.values()), list(arrays))
 
 
@@ -70,7 +94,7 @@ def per_bucket(
     """Apply ``work`` to each bucket's number and whole columns (numpy types in ``kinds``)."""
 
     def apply(key: tuple, table: pa.Table) -> pa.Table:
-        columns = {n: np.frombuffer(b"".join(table[n].to_pylist()), kind) for n, kind in kinds.items()}
+        columns = {n: np.concatenate([_unpacked(p.as_py(), kind) for p in table[n]]) for n, kind in kinds.items()}
         return pa.Table.from_batches(list(work(key[0].as_py(), columns)))
 
     return packed.groupBy("bucket").applyInArrow(apply, schema)
