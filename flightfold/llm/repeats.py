@@ -77,16 +77,25 @@ def _repeated(_: int, c: dict[str, np.ndarray], buckets: int) -> Iterator[pa.Rec
     yield from deal([(spread(mix(text.view(np.uint64)), buckets), {"text": text, "at": at})])
 
 
-def _positions(_: int, c: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+def _runs(at: np.ndarray, length: int) -> np.ndarray:
+    """Begin and end of each maximal run of bytes that windows at ``at`` (ascending) cover."""
+    new = np.flatnonzero(np.diff(at) > length)
+    return np.stack([at[np.r_[0, new + 1]], at[np.r_[new, len(at) - 1]] + np.uint32(length)], 1)
+
+
+def _per_text(c: dict[str, np.ndarray], kept: Callable) -> Iterator[pa.RecordBatch]:
     order = np.lexsort((c["at"], c["text"]))
     text, first = np.unique(c["text"][order], return_index=True)
     at, ends = c["at"][order], [*first[1:].tolist(), len(order)]
-    found = pa.array([at[a:b].tobytes() for a, b in zip(first.tolist(), ends)], pa.binary())
+    found = pa.array([kept(at[a:b]).tobytes() for a, b in zip(first.tolist(), ends)], pa.binary())
     yield pa.RecordBatch.from_arrays([pa.array(text), found], ["text_key", "found"])
 
 
-def _pass(rows: DataFrame, entries: Callable, buckets: int) -> DataFrame:
-    """One radix pass: ``entries`` makes digits of texts; returns text_key and its places found."""
+def _pass(rows: DataFrame, entries: Callable, buckets: int, kept: Callable = np.asarray) -> DataFrame:
+    """One radix pass: ``entries`` makes digits of texts.
+
+    Returns text_key and found, what ``kept`` makes of the places whose digits occur elsewhere.
+    """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -102,7 +111,7 @@ def _pass(rows: DataFrame, entries: Callable, buckets: int) -> DataFrame:
 
     sent = rows.mapInArrow(send, packed_schema(_SENT))
     shared = per_bucket(sent, _SENT, lambda k, c: _repeated(k, c, buckets), packed_schema(_FOUND))
-    return per_bucket(shared, _FOUND, _positions, "text_key bigint, found binary")
+    return per_bucket(shared, _FOUND, lambda _, c: _per_text(c, kept), "text_key bigint, found binary")
 
 
 def _slices_of(length: int) -> Callable:
@@ -154,14 +163,14 @@ def _marked(rows: DataFrame, keys: DataFrame, bits: int = 23) -> DataFrame:
 
 
 def find_repeats(rows: DataFrame, length: int) -> DataFrame:
-    """Texts with repeated windows: text_key and found, the windows' starts (packed uint32).
+    """Texts with repeated windows: text_key and found, begin and end of each run of them (packed uint32).
 
     ``rows`` has text_key, equal for equal texts, and text without nulls.
     """
     buckets = bucket_count(rows.sparkSession)
     anchored = _pass(rows, _slices_of(length), buckets).checkpoint()
     some = _marked(rows, anchored).where("marked").join(anchored, "text_key").select("text_key", "text", "found")
-    return _pass(some, _windows_of(length), buckets)
+    return _pass(some, _windows_of(length), buckets, lambda at: _runs(at, length))
 
 
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
@@ -183,13 +192,11 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
         for batch in slices(batches):
             removed, spans, kept = [], [], []
             texts, places, copies = (batch.column(i).to_pylist() for i in (1, 2, 3))
-            for text, at, copy in zip(map(str.encode, texts), places, copies):
+            for text, runs, copy in zip(map(str.encode, texts), places, copies):
                 if copy and len(text) >= length:
                     begins, ends = np.array([0]), np.array([len(text)])
-                elif at and not copy:
-                    at = np.frombuffer(at, np.uint32).astype(np.int64)
-                    new = np.flatnonzero(np.diff(at) > length)
-                    begins, ends = at[np.r_[0, new + 1]], at[np.r_[new, len(at) - 1]] + length
+                elif runs and not copy:
+                    begins, ends = np.frombuffer(runs, np.uint32).astype(np.int64).reshape(-1, 2).T
                 else:
                     begins = ends = np.zeros(0, np.int64)
                 removed.append(int((ends - begins).sum()))
