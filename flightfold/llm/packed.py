@@ -38,25 +38,32 @@ def repeated(values: np.ndarray) -> np.ndarray:
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """Differences of neighbours, compressed byte by byte from low to high: runs and slow growth vanish.
+    """Where values change, and by how much, compressed byte by byte from low to high.
 
-    The number of values comes first, or 0 before a few plain ones.
+    The numbers of values and of changes come first, or zeros before a few plain values.
     """
     if len(values) < _FEW:
-        return bytes(4) + values.tobytes()
+        return bytes(8) + values.tobytes()
     size = values.itemsize
-    steps = values.view(f"u{size}").copy()
-    steps[1:] -= values.view(f"u{size}")[:-1]
-    planes = np.ascontiguousarray(steps.view(np.uint8).reshape(-1, size).T)
-    return len(values).to_bytes(4, "little") + _ZSTD.compress(planes, asbytes=True)
+    plain = values.view(f"u{size}")
+    steps = np.r_[plain[:1], plain[1:] - plain[:-1]]
+    changes = steps != 0
+    steps = steps[changes]
+    planes = steps.view(np.uint8).reshape(-1, size).T
+    counts = np.array([len(values), len(steps)], "<u4").tobytes()
+    return counts + _ZSTD.compress(np.packbits(changes).tobytes() + planes.tobytes(), asbytes=True)
 
 
 def _unpacked(packed: bytes, kind: str) -> np.ndarray:
-    count, size = int.from_bytes(packed[:4], "little"), np.dtype(kind).itemsize
+    count, changed = np.frombuffer(packed, "<u4", 2).tolist()
     if not count:
-        return np.frombuffer(packed, kind, offset=4)
-    planes = np.frombuffer(_ZSTD.decompress(packed[4:], count * size), np.uint8).reshape(size, count)
-    return np.cumsum(np.ascontiguousarray(planes.T).view(f"u{size}").ravel(), dtype=f"u{size}").view(kind)
+        return np.frombuffer(packed, kind, offset=8)
+    size, mask = np.dtype(kind).itemsize, (count + 7) // 8
+    data = np.frombuffer(_ZSTD.decompress(packed[8:], mask + changed * size), np.uint8)
+    steps = np.zeros(count, f"u{size}")
+    planes = data[mask:].reshape(size, changed)
+    steps[np.unpackbits(data[:mask], count=count).view(bool)] = np.ascontiguousarray(planes.T).view(steps.dtype).ravel()
+    return np.cumsum(steps, dtype=steps.dtype).view(kind)
 
 
 def _row_batch(parts: list[tuple[np.ndarray, Columns]]) -> pa.RecordBatch:
