@@ -34,11 +34,7 @@ def _words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return (1 + SpanHash(data)(starts, ends) % np.uint64(VOCABULARY - 1)).astype(np.int64), rows
 
 
-def _is_target(doc: np.ndarray, target: np.ndarray) -> np.ndarray:
-    return target[np.minimum(np.searchsorted(target, doc), len(target) - 1)] == doc if len(target) else np.zeros(len(doc), bool)
-
-
-def word_counts(rows: DataFrame, target) -> np.ndarray:
+def word_counts(rows: DataFrame) -> np.ndarray:
     """How often each vocabulary entry occurs in the background (row 0) and the target (row 1)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,7 +42,7 @@ def word_counts(rows: DataFrame, target) -> np.ndarray:
         for batch in slices(batches):
             words, offsets = _words(batch)
             total[0] += np.bincount(words, minlength=VOCABULARY)
-            own = np.repeat(_is_target(ids(batch.column(0)), target.value), np.diff(offsets))
+            own = np.repeat(batch.column(2).to_numpy(zero_copy_only=False), np.diff(offsets))
             total[1] += np.bincount(words[own], minlength=VOCABULARY)
         word = np.flatnonzero(total[0])
         yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(total[0][word]), pa.array(total[1][word])], ["word", "n", "t"])
@@ -58,10 +54,10 @@ def word_counts(rows: DataFrame, target) -> np.ndarray:
     return out
 
 
-def score_documents(docs: DataFrame, target_ids: np.ndarray, weight: float = 20.0) -> DataFrame:
+def score_documents(docs: DataFrame, target: DataFrame, weight: float = 20.0) -> DataFrame:
     """Losses per word of each row of ``docs`` (doc_id, text) under both models.
 
-    ``target_ids`` are the doc_ids of the target corpus and reach every task: keep them bounded.
+    ``target`` has the doc_ids of the target corpus, of any number; all of them count.
     ``weight`` is the smoothing towards single-word frequencies. Returns doc_id, n_words,
     target_loss, background_loss (mean negative log-probability of a word) and score, their
     difference: lower is closer to the target. Texts without words (null, empty) have losses and a
@@ -69,8 +65,10 @@ def score_documents(docs: DataFrame, target_ids: np.ndarray, weight: float = 20.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    buckets, target = bucket_count(spark), spark.sparkContext.broadcast(np.sort(target_ids.astype(np.int64)))
-    single = word_counts(rows, target)
+    flags = target.select(F.col("doc_id").cast("bigint").alias("doc_id")).distinct().withColumn("target", F.lit(True))
+    flagged = rows.join(flags, "doc_id", "left").select("doc_id", "text", F.coalesce("target", F.lit(False)).alias("target"))
+    buckets = bucket_count(spark)
+    single = word_counts(flagged)
     single = spark.sparkContext.broadcast((single + 1) / (single.sum(1, keepdims=True) + VOCABULARY))
 
     def bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,10 +81,11 @@ def score_documents(docs: DataFrame, target_ids: np.ndarray, weight: float = 20.
                 key, n = np.unique((row << 32) | (before << 16) | words, return_counts=True)
                 _, run = np.unique(key >> 16, return_inverse=True)
                 doc = ids(batch.column(0))[key >> 32]
+                target = batch.column(2).to_numpy(zero_copy_only=False)[key >> 32]
                 first = (key >> 16) & 0xFFFF
                 yield (first * buckets >> 16).astype(np.uint16), {
                     "pair": (key & 0xFFFFFFFF).astype(np.uint32), "doc": doc, "n": n.astype(np.uint32),
-                    "after": np.bincount(run, n).astype(np.uint32)[run], "target": _is_target(doc, target.value).astype(np.uint8),
+                    "after": np.bincount(run, n).astype(np.uint32)[run], "target": target.astype(np.uint8),
                 }
 
         yield from deal(entries())
@@ -112,17 +111,16 @@ def score_documents(docs: DataFrame, target_ids: np.ndarray, weight: float = 20.
         mean = [np.bincount(of, c[k]) / n for k in ("target", "background")]
         yield pa.RecordBatch.from_arrays([pa.array(a) for a in (doc, n.astype(np.int64), *mean)], ["key", "n_words", "target_loss", "background_loss"])
 
-    parts = per_bucket(rows.mapInArrow(bigrams, packed_schema(_SENT)), _SENT, losses, packed_schema(_PARTS))
+    parts = per_bucket(flagged.mapInArrow(bigrams, packed_schema(_SENT)), _SENT, losses, packed_schema(_PARTS))
     scored = per_bucket(parts, _PARTS, totals, "key bigint, n_words bigint, target_loss double, background_loss double")
     keys = rows.select("doc_id", F.coalesce("doc_id", F.lit(np.iinfo(np.int64).min)).alias("key"))
     filled = keys.join(scored, "key", "left").drop("key").fillna(0, ["n_words", "target_loss", "background_loss"])
     return filled.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
-def good_documents(labels: DataFrame, most: int = 20_000) -> np.ndarray:
-    """At most ``most`` doc_ids labelled as of good quality, the first in the order of a hash."""
-    good = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
-    return good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).toArrow()["doc_id"].to_numpy()
+def good_documents(labels: DataFrame) -> DataFrame:
+    """The doc_ids labelled as of good quality."""
+    return labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
 
 
 def document_lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from flightfold.llm import lm_scores
-from flightfold.llm.lm_scores import score_documents
+from flightfold.llm.lm_scores import good_documents, score_documents
 from llm.conftest import ODD
 
 
@@ -44,7 +44,7 @@ def test_scores_match_plain_models(docs):
     rows = [(d, t) for d, t in dict(ODD).items() if d is not None]
     rows += [(100 + i, " ".join(draw.choice("ab cd ef gh ij kl".split() if i % 3 else "ab mn op qr".split()) for _ in range(draw.randint(1, 50)))) for i in range(120)]
     target = {d for d, _ in rows if d % 3 == 0}
-    got = score_documents(docs([(*r, 1) for r in rows], "doc_id bigint, text string, n int"), np.array(sorted(target)), 5.0).collect()
+    got = score_documents(docs([(*r, 1) for r in rows], "doc_id bigint, text string, n int"), docs([(d,) for d in target], "doc_id bigint"), 5.0).collect()
     want = _expected(rows, target, 5.0)
     assert len(got) == len(rows)
     for r in got:
@@ -54,5 +54,11 @@ def test_scores_match_plain_models(docs):
 
 
 def test_odd_rows_and_no_rows(docs, odd):
-    assert score_documents(odd, np.zeros(0, np.int64)).count() == len(ODD)
-    assert score_documents(docs([]), np.array([1])).count() == 0
+    assert score_documents(odd, docs([], "doc_id bigint")).count() == len(ODD)
+    assert score_documents(docs([]), docs([(1,)], "doc_id bigint")).count() == 0
+
+
+def test_every_good_document_is_in_the_target(spark):
+    labels = spark.range(50_000).selectExpr("id as doc_id", "cast(id % 2 as int) as quality")
+    good = good_documents(labels)
+    assert (good.count(), good.where("doc_id % 2 = 0").count()) == (25_000, 0)
