@@ -4,9 +4,9 @@ A target model (documents known to be good) and a background model (all document
 from the one before it. Both use one vocabulary, the same smoothing and the same order, so the
 difference of their losses says how much more a text is like the target than like the corpus.
 
-Counts stay distributed: bigrams are dealt by their first word, and the task that holds all counts of
-a first word also holds every document's bigrams with it, so it scores them on the spot. A
-document's own words never count for itself.
+A word's loss needs the counts of its pair, of the word and of the word before. The last is a term of
+its own, so each term finds its counts in the group of one word, which scores its documents on the
+spot. A document's own words never count for itself.
 """
 
 from __future__ import annotations
@@ -22,36 +22,62 @@ from flightfold.llm.packed import bucket_count, deal, packed_schema, per_bucket,
 from flightfold.llm.text import SpanHash, ids, lower_ascii, mix, read_documents, slices, utf8, word_spans
 from flightfold.sources.tables import table_path
 
-VOCABULARY = 1 << 16  # words share a number by hash; 0 is the start of a text
-_SENT = {"pair": "u4", "doc": "i8", "n": "u4", "after": "u4", "target": "u1"}
+START = np.uint64(1)  # stands before a text's first word
+_SENT = {"word": "u8", "other": "u8", "doc": "i8", "n": "u4", "target": "u1", "before": "u1"}
 _PARTS = {"doc": "i8", "n": "u4", "target": "f4", "background": "f4"}
+_SIDES = ("background", "target")
 
 
 def _words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = utf8(batch.column(1))
     data = lower_ascii(data)
     starts, ends, rows = word_spans(data, offsets, WORD)
-    return (1 + SpanHash(data)(starts, ends) % np.uint64(VOCABULARY - 1)).astype(np.int64), rows
+    return SpanHash(data)(starts, ends), rows
 
 
-def word_counts(rows: DataFrame) -> np.ndarray:
-    """How often each vocabulary entry occurs in the background (row 0) and the target (row 1)."""
+def word_totals(flagged: DataFrame) -> tuple[int, np.ndarray]:
+    """The number of different words, and of all words in the background and the target."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, VOCABULARY), np.int64)
         for batch in slices(batches):
             words, offsets = _words(batch)
-            total[0] += np.bincount(words, minlength=VOCABULARY)
             own = np.repeat(batch.column(2).to_numpy(zero_copy_only=False), np.diff(offsets))
-            total[1] += np.bincount(words[own], minlength=VOCABULARY)
-        word = np.flatnonzero(total[0])
-        yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(total[0][word]), pa.array(total[1][word])], ["word", "n", "t"])
-
-    out = np.zeros((2, VOCABULARY))
-    counted = rows.mapInArrow(count, "word bigint, n bigint, t bigint").groupBy("word").agg(F.sum("n").alias("n"), F.sum("t").alias("t"))
-    table = counted.toArrow()
-    out[:, table["word"].to_numpy()] = table["n"].to_numpy(), table["t"].to_numpy()
-    return out
+            word, run, n = np.unique(words, return_inverse=True, return_counts=True)
+            t = np.bincount(run, own, len(word)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(a) for a in (word.view(np.int64), n, t)], ["word", "n", "t"])
+
+    counted = flagged.mapInArrow(count, "word bigint, n bigint, t bigint").groupBy("word").agg(F.sum("n").alias("n"), F.sum("t").alias("t"))
+    different, *sums = counted.agg(F.count(F.lit(1)), F.sum("n"), F.sum("t")).first()
+    return different, np.array([n or 0 for n in sums])
+
+
+def _pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """Row, first word, next word and count of each row's different pairs, in order of row and first word."""
+    words, offsets = _words(batch)
+    names, at = np.unique(np.r_[START, words], return_inverse=True)
+    start, at = at[0], at[1:]
+    before = np.r_[start, at[:-1]][: len(at)]
+    before[offsets[:-1][np.diff(offsets) > 0]] = start
+    row = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
+    key, n = np.unique((row * len(names) + before) * len(names) + at, return_counts=True)
+    key, after = np.divmod(key, len(names))
+    row, first = np.divmod(key, len(names))
+    return row, names[first], names[after], n
+
+
+def _entries(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+    """What each word's group gets: pairs that end with it, and how often a document goes on after it."""
+    row, first, after, n = _pairs(batch)
+    new = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (first[1:] != first[:-1])][: len(row)])
+    gone_on = np.add.reduceat(n, new) if len(new) else n
+    row = np.r_[row, row[new]]
+    word = np.r_[after, first[new]]
+    order = np.argsort(word, kind="stable")
+    return {k: v[order] for k, v in {
+        "word": word, "other": np.r_[first, np.zeros(len(new), np.uint64)], "doc": ids(batch.column(0))[row],
+        "n": np.r_[n, gone_on].astype(np.uint32), "target": batch.column(2).to_numpy(zero_copy_only=False)[row].astype(np.uint8),
+        "before": np.repeat(np.array([0, 1], np.uint8), [len(n), len(new)]),
+    }.items()}
 
 
 def score_documents(docs: DataFrame, target: DataFrame, weight: float = 20.0) -> DataFrame:
@@ -63,46 +89,28 @@ def score_documents(docs: DataFrame, target: DataFrame, weight: float = 20.0) ->
     difference: lower is closer to the target. Texts without words (null, empty) have losses and a
     score of 0. Rows that repeat a doc_id are scored as one text. Other columns are ignored.
     """
-    spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     flags = target.select(F.col("doc_id").cast("bigint").alias("doc_id")).distinct().withColumn("target", F.lit(True))
     flagged = rows.join(flags, "doc_id", "left").select("doc_id", "text", F.coalesce("target", F.lit(False)).alias("target"))
-    buckets = bucket_count(spark)
-    single = word_counts(flagged)
-    single = spark.sparkContext.broadcast((single + 1) / (single.sum(1, keepdims=True) + VOCABULARY))
-
-    def bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def entries():
-            for batch in slices(batches, 2 << 20):
-                words, offsets = _words(batch)
-                before = np.r_[0, words[:-1]] if len(words) else words
-                before[offsets[:-1][np.diff(offsets) > 0]] = 0
-                row = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
-                key, n = np.unique((row << 32) | (before << 16) | words, return_counts=True)
-                _, run = np.unique(key >> 16, return_inverse=True)
-                doc = ids(batch.column(0))[key >> 32]
-                target = batch.column(2).to_numpy(zero_copy_only=False)[key >> 32]
-                first = (key >> 16) & 0xFFFF
-                yield (first * buckets >> 16).astype(np.uint16), {
-                    "pair": (key & 0xFFFFFFFF).astype(np.uint32), "doc": doc, "n": n.astype(np.uint32),
-                    "after": np.bincount(run, n).astype(np.uint32)[run], "target": target.astype(np.uint8),
-                }
-
-        yield from deal(entries())
+    buckets = bucket_count(docs.sparkSession)
+    different, totals_of = word_totals(flagged)
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = (_entries(batch) for batch in slices(batches, 2 << 20))
+        yield from deal((spread(mix(e["word"]), buckets), e) for e in sent)
 
     def losses(_: int, c: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
-        pair, run = np.unique(c["pair"], return_inverse=True)
-        first = c["pair"] >> 16
-        found = {}
-        for k, (name, share) in enumerate((("background", np.ones(len(first))), ("target", c["target"].astype(float)))):
-            own = c["n"] * share
-            both = np.bincount(run, own)[run] - own
-            alone = np.bincount(first, own)[first] - c["after"] * share
-            p = (both + weight * single.value[k][c["pair"] & 0xFFFF]) / (alone + weight)
-            found[name] = -np.log(p) * c["n"]
+        before = c["before"] == 1
+        _, word = np.unique(c["word"], return_inverse=True)
+        _, pair = np.unique(mix(mix(c["word"]) + c["other"]) ^ c["before"], return_inverse=True)
         doc, of = np.unique(c["doc"], return_inverse=True)
-        sums = {"doc": doc, "n": np.bincount(of, c["n"]).astype(np.uint32)}
-        sums |= {k: np.bincount(of, found[k]).astype(np.float32) for k in ("target", "background")}
+        sums = {"doc": doc, "n": np.bincount(of, c["n"] * ~before).astype(np.uint32)}
+        for name, total in zip(_SIDES, totals_of):
+            own = c["n"] * (c["target"] if name == "target" else 1.0)
+            single = (np.bincount(word, own * ~before)[word] + 1) / (total + different)
+            others = np.bincount(pair, own)[pair] - own
+            loss = np.log(others + weight * np.where(before, 1, single)) * np.where(before, c["n"], -1.0 * c["n"])
+            sums[name] = np.bincount(of, loss).astype(np.float32)
         yield from deal([(spread(mix(doc.view(np.uint64)), buckets), sums)])
 
     def totals(_: int, c: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -111,7 +119,7 @@ def score_documents(docs: DataFrame, target: DataFrame, weight: float = 20.0) ->
         mean = [np.bincount(of, c[k]) / n for k in ("target", "background")]
         yield pa.RecordBatch.from_arrays([pa.array(a) for a in (doc, n.astype(np.int64), *mean)], ["key", "n_words", "target_loss", "background_loss"])
 
-    parts = per_bucket(flagged.mapInArrow(bigrams, packed_schema(_SENT)), _SENT, losses, packed_schema(_PARTS))
+    parts = per_bucket(flagged.mapInArrow(entries, packed_schema(_SENT)), _SENT, losses, packed_schema(_PARTS))
     scored = per_bucket(parts, _PARTS, totals, "key bigint, n_words bigint, target_loss double, background_loss double")
     keys = rows.select("doc_id", F.coalesce("doc_id", F.lit(np.iinfo(np.int64).min)).alias("key"))
     filled = keys.join(scored, "key", "left").drop("key").fillna(0, ["n_words", "target_loss", "background_loss"])

@@ -8,7 +8,6 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from flightfold.llm import lm_scores
 from flightfold.llm.lm_scores import good_documents, score_documents
 from llm.conftest import ODD
 
@@ -16,6 +15,7 @@ from llm.conftest import ODD
 def _expected(rows, target, weight):
     """The same models with dictionaries, leaving each text out of the counts."""
     words = {d: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) for d, t in rows}
+    vocabulary = len({w for ws in words.values() for w in ws})
     out = {}
     for side in ("background", "target"):
         docs = {d: w for d, w in words.items() if side == "background" or d in target}
@@ -33,7 +33,7 @@ def _expected(rows, target, weight):
             loss = 0.0
             for (a, b), n in own.items():
                 mine, mine_first = (n, own_first[a]) if d in docs else (0, 0)
-                p = (both[a, b] - mine + weight * (single[b] + 1) / (total + lm_scores.VOCABULARY)) / (first[a] - mine_first + weight)
+                p = (both[a, b] - mine + weight * (single[b] + 1) / (total + vocabulary)) / (first[a] - mine_first + weight)
                 loss -= n * math.log(p)
             out[d, side] = loss / max(1, len(words[d]))
     return out
@@ -62,3 +62,14 @@ def test_every_good_document_is_in_the_target(spark):
     labels = spark.range(50_000).selectExpr("id as doc_id", "cast(id % 2 as int) as quality")
     good = good_documents(labels)
     assert (good.count(), good.where("doc_id % 2 = 0").count()) == (25_000, 0)
+
+
+def test_many_different_words_keep_their_own_counts(docs):
+    draw = random.Random(8)
+    rows = [(i, " ".join(f"w{draw.randrange(200_000)}" for _ in range(1500))) for i in range(60)]
+    rows += [(100 + i, "w1 w2 " * 500) for i in range(3)]
+    target = {d for d, _ in rows if d % 2}
+    got = score_documents(docs(rows), docs([(d,) for d in target], "doc_id bigint")).collect()
+    want = _expected(rows, target, 20.0)
+    for r in got:
+        assert (r.target_loss, r.background_loss) == pytest.approx((want[r.doc_id, "target"], want[r.doc_id, "background"]), rel=1e-5)
