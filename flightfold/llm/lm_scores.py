@@ -6,12 +6,16 @@ difference of their losses says how much more a text is like the target than lik
 
 A word's loss needs the counts of its pair, of the word and of the word before. The last is a term of
 its own, so each term finds its counts in the group of one word, which scores its documents on the
-spot. A document's own words never count for itself.
+spot. The most common words have no groups, which would grow with the corpus: their counts and those of
+pairs among them reach every task, and a pair with another word goes to that word's group. A
+document's own words never count for itself.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +27,11 @@ from flightfold.llm.text import SpanHash, ids, lower_ascii, mix, read_documents,
 from flightfold.sources.tables import table_path
 
 START = np.uint64(1)  # stands before a text's first word
-_SENT = {"word": "u8", "other": "u8", "doc": "i8", "n": "u4", "target": "u1", "before": "u1"}
+COMMON = 1022  # words without groups; any other word is less than a thousandth of the corpus
+# What an entry says of its word: it follows the other, precedes a common one, or is followed by any
+# word. Or the entry holds what is known of a document already.
+FOLLOWS, PRECEDES, GOES_ON, KNOWN = range(4)
+_SENT = {"word": "u8", "other": "u8", "doc": "i8", "n": "u4", "in_target": "u1", "kind": "u1", "target": "f4", "background": "f4"}
 _PARTS = {"doc": "i8", "n": "u4", "target": "f4", "background": "f4"}
 _SIDES = ("background", "target")
 
@@ -35,20 +43,81 @@ def _words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return SpanHash(data)(starts, ends), rows
 
 
-def word_totals(flagged: DataFrame) -> tuple[int, np.ndarray]:
-    """The number of different words, and of all words in the background and the target."""
+def _flags(batch: pa.RecordBatch) -> np.ndarray:
+    return batch.column(2).to_numpy(zero_copy_only=False)
+
+
+def common_words(rows: DataFrame, most: int = COMMON) -> tuple[int, np.ndarray]:
+    """The number of different words, and the most common ones with ``START``, sorted."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            words, offsets = _words(batch)
-            own = np.repeat(batch.column(2).to_numpy(zero_copy_only=False), np.diff(offsets))
-            word, run, n = np.unique(words, return_inverse=True, return_counts=True)
-            t = np.bincount(run, own, len(word)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(a) for a in (word.view(np.int64), n, t)], ["word", "n", "t"])
+            word, n = np.unique(_words(batch)[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
+
+    counted = rows.mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")).persist()
+    try:
+        top = counted.orderBy(F.desc("n"), "word").limit(most).toArrow()["word"].to_numpy()
+        return counted.count(), np.unique(np.r_[START, top.astype(np.int64).view(np.uint64)])
+    finally:
+        counted.unpersist()
+
+
+@dataclass
+class CommonCounts:
+    """Counts of pairs among common words, by side, first and next word; the last number is any other word."""
+
+    words: np.ndarray
+    pairs: np.ndarray
+    different: int
+
+    def __post_init__(self):
+        self.total = self.pairs.sum((1, 2))
+        self.first = self.pairs.sum(2)
+        self.single = (self.pairs.sum(1) + 1) / (self.total[:, None] + max(1, self.different))
+
 
-    counted = flagged.mapInArrow(count, "word bigint, n bigint, t bigint").groupBy("word").agg(F.sum("n").alias("n"), F.sum("t").alias("t"))
-    different, *sums = counted.agg(F.count(F.lit(1)), F.sum("n"), F.sum("t")).first()
-    return different, np.array([n or 0 for n in sums])
+def number(words: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Each word's place among the common ones, or their number."""
+    at = np.searchsorted(common, words)
+    return np.where(common[np.minimum(at, len(common) - 1)] == words, at, len(common))
+
+
+@contextmanager
+def shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Queries made and run within remove their shuffle files at their end, which hold all texts."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def common_counts(flagged: DataFrame, different: int, common: np.ndarray) -> CommonCounts:
+    """Count pairs of ``common`` words in the background and the target."""
+    size = len(common) + 1
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((2, size * size), np.int64)
+        for batch in slices(batches):
+            words, offsets = _words(batch)
+            at = number(words, common)
+            before = np.r_[0, at[:-1]][: len(at)]
+            before[offsets[:-1][np.diff(offsets) > 0]] = number(START, common)
+            pair = before * size + at
+            sums[0] += np.bincount(pair, minlength=size * size)
+            sums[1] += np.bincount(pair[np.repeat(_flags(batch), np.diff(offsets))], minlength=size * size)
+        pair = np.flatnonzero(sums[0])
+        yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(sums[0][pair]), pa.array(sums[1][pair])], ["pair", "n", "t"])
+
+    with shuffles_dropped(flagged.sparkSession):
+        counted = flagged.mapInArrow(count, "pair bigint, n bigint, t bigint").groupBy("pair")
+        table = counted.agg(F.sum("n").alias("n"), F.sum("t").alias("t")).toArrow()
+    pairs = np.zeros((2, size * size))
+    pairs[:, table["pair"].to_numpy()] = table["n"].to_numpy(), table["t"].to_numpy()
+    return CommonCounts(common, pairs.reshape(2, size, size), different)
 
 
 def _pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
@@ -65,19 +134,54 @@ def _pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     return row, names[first], names[after], n
 
 
-def _entries(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
-    """What each word's group gets: pairs that end with it, and how often a document goes on after it."""
+def _entries(batch: pa.RecordBatch, common: CommonCounts, weight: float) -> dict[str, np.ndarray]:
+    """What the groups of words get, and each document's losses from common words alone."""
     row, first, after, n = _pairs(batch)
     new = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (first[1:] != first[:-1])][: len(row)])
     gone_on = np.add.reduceat(n, new) if len(new) else n
-    row = np.r_[row, row[new]]
-    word = np.r_[after, first[new]]
-    order = np.argsort(word, kind="stable")
-    return {k: v[order] for k, v in {
-        "word": word, "other": np.r_[first, np.zeros(len(new), np.uint64)], "doc": ids(batch.column(0))[row],
-        "n": np.r_[n, gone_on].astype(np.uint32), "target": batch.column(2).to_numpy(zero_copy_only=False)[row].astype(np.uint8),
-        "before": np.repeat(np.array([0, 1], np.uint8), [len(n), len(new)]),
-    }.items()}
+    a, b, rare = number(first, common.words), number(after, common.words), len(common.words)
+    known, led = (a < rare) & (b < rare), a[new] < rare
+    texts, in_target = np.unique(row), _flags(batch)
+    found = {}
+    for k, name in enumerate(_SIDES):
+        share = in_target if k else np.ones(batch.num_rows)
+        pair = common.pairs[k, a[known], b[known]] - n[known] * share[row[known]]
+        loss = np.bincount(row[known], -n[known] * np.log(pair + weight * common.single[k, b[known]]), batch.num_rows)
+        lead = common.first[k, a[new][led]] - gone_on[led] * share[row[new][led]]
+        found[name] = (loss + np.bincount(row[new][led], gone_on[led] * np.log(lead + weight), batch.num_rows))[texts]
+    follows, precedes, goes_on = b == rare, (a == rare) & (b < rare), new[~led]
+    parts = [
+        (FOLLOWS, after[follows], np.where(a < rare, a.astype(np.uint64), first)[follows], row[follows], n[follows]),
+        (PRECEDES, first[precedes], b[precedes].astype(np.uint64), row[precedes], n[precedes]),
+        (GOES_ON, first[goes_on], np.zeros(len(goes_on), np.uint64), row[goes_on], gone_on[~led]),
+        (KNOWN, mix(ids(batch.column(0))[texts].view(np.uint64)), np.zeros(len(texts), np.uint64), texts,
+         np.bincount(row[known], n[known], batch.num_rows)[texts]),
+    ]
+    kind = np.repeat(np.arange(4, dtype=np.uint8), [len(p[1]) for p in parts])
+    word, other, row, n = (np.concatenate([p[i] for p in parts]) for i in range(1, 5))
+    out = {"word": word, "other": other, "doc": ids(batch.column(0))[row], "n": n.astype(np.uint32), "in_target": in_target[row].astype(np.uint8), "kind": kind}
+    for name in ("target", "background"):
+        out[name] = np.r_[np.zeros(len(kind) - len(texts)), found[name]].astype(np.float32)
+    return out
+
+
+def _sorted(entries: Iterator[dict[str, np.ndarray]], common: int, most: int = 2_000_000) -> Iterator[dict[str, np.ndarray]]:
+    """About ``most`` entries at a time in the order that packs best: by word, those with two uncommon words last."""
+    parts, size = [], 0
+    for entry in entries:
+        parts.append(entry)
+        size += len(entry["word"])
+        if size >= most:
+            yield _in_order(parts, common)
+            parts, size = [], 0
+    if parts:
+        yield _in_order(parts, common)
+
+
+def _in_order(parts: list[dict[str, np.ndarray]], common: int) -> dict[str, np.ndarray]:
+    whole = {name: np.concatenate([p[name] for p in parts]) for name in _SENT}
+    order = np.lexsort((whole["doc"], whole["word"], whole["other"] >= common))
+    return {name: values[order] for name, values in whole.items()}
 
 
 def score_documents(docs: DataFrame, target: DataFrame, weight: float = 20.0) -> DataFrame:
@@ -93,24 +197,27 @@ def score_documents(docs: DataFrame, target: DataFrame, weight: float = 20.0) ->
     flags = target.select(F.col("doc_id").cast("bigint").alias("doc_id")).distinct().withColumn("target", F.lit(True))
     flagged = rows.join(flags, "doc_id", "left").select("doc_id", "text", F.coalesce("target", F.lit(False)).alias("target"))
     buckets = bucket_count(docs.sparkSession)
-    different, totals_of = word_totals(flagged)
+    common = docs.sparkSession.sparkContext.broadcast(common_counts(flagged, *common_words(rows)))
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sent = (_entries(batch) for batch in slices(batches, 2 << 20))
-        yield from deal((spread(mix(e["word"]), buckets), e) for e in sent)
+        sent = (_entries(batch, common.value, weight) for batch in slices(batches, 2 << 20))
+        yield from deal((spread(mix(e["word"]), buckets), e) for e in _sorted(sent, len(common.value.words)))
 
     def losses(_: int, c: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
-        before = c["before"] == 1
+        kind, model = c["kind"], common.value
+        follows, precedes, counted = kind == FOLLOWS, kind == PRECEDES, kind != KNOWN
         _, word = np.unique(c["word"], return_inverse=True)
-        _, pair = np.unique(mix(mix(c["word"]) + c["other"]) ^ c["before"], return_inverse=True)
+        _, pair = np.unique(mix(mix(c["word"]) + c["other"]) + kind, return_inverse=True)
         doc, of = np.unique(c["doc"], return_inverse=True)
-        sums = {"doc": doc, "n": np.bincount(of, c["n"] * ~before).astype(np.uint32)}
-        for name, total in zip(_SIDES, totals_of):
-            own = c["n"] * (c["target"] if name == "target" else 1.0)
-            single = (np.bincount(word, own * ~before)[word] + 1) / (total + different)
+        sums = {"doc": doc, "n": np.bincount(of, c["n"] * (kind != GOES_ON)).astype(np.uint32)}
+        sign = np.where(kind == GOES_ON, 1.0, -1.0) * counted
+        for k, name in enumerate(_SIDES):
+            own = c["n"] * (c["in_target"] if k else 1.0)
+            single = np.ones(len(kind))
+            single[follows] = ((np.bincount(word, own * follows)[word] + 1) / (model.total[k] + model.different))[follows]
+            single[precedes] = model.single[k, c["other"][precedes].astype(np.int64)]
             others = np.bincount(pair, own)[pair] - own
-            loss = np.log(others + weight * np.where(before, 1, single)) * np.where(before, c["n"], -1.0 * c["n"])
-            sums[name] = np.bincount(of, loss).astype(np.float32)
+            sums[name] = np.bincount(of, c[name] + sign * c["n"] * np.log(others + weight * single)).astype(np.float32)
         yield from deal([(spread(mix(doc.view(np.uint64)), buckets), sums)])
 
     def totals(_: int, c: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:

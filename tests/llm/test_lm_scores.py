@@ -6,9 +6,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from flightfold.llm.lm_scores import good_documents, score_documents
+from flightfold.llm.lm_scores import _entries, common_counts, common_words, good_documents, score_documents
 from llm.conftest import ODD
 
 
@@ -73,3 +74,12 @@ def test_many_different_words_keep_their_own_counts(docs):
     want = _expected(rows, target, 20.0)
     for r in got:
         assert (r.target_loss, r.background_loss) == pytest.approx((want[r.doc_id, "target"], want[r.doc_id, "background"]), rel=1e-5)
+
+
+def test_no_group_grows_with_a_common_word(docs):
+    rows = [(i, " ".join(f"the x{i}y{k} of the" for k in range(10))) for i in range(400)]
+    flagged = docs([(*r, True) for r in rows], "doc_id bigint, text string, target boolean")
+    common = common_counts(flagged, *common_words(flagged.select("doc_id", "text")))
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*((*r, True) for r in rows))], ["doc_id", "text", "target"])
+    _, entries = np.unique(_entries(batch, common, 20.0)["word"], return_counts=True)
+    assert len(entries) > 2000 and entries.max() <= 3
