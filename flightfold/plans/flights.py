@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from flightfold.functions.times import local_cutoff, observation_stamp, parse_wall_time, whole_minutes
 from flightfold.operators.clean import filter_known_carrier, listings_of_polls
 from flightfold.operators.codeshare import fill_codeshare_carrier
+from flightfold.operators.components import connected_components
 from flightfold.plans.steps import is_departure, physical_flights, poll_listings
 from flightfold.schemas import WITH_CARRIER_RULES
 from flightfold.sources.tables import distinct_listings, read_table, valid_polls
@@ -158,28 +159,12 @@ def approx_top_far_airports(spark: SparkSession, data_dir: str, top: int = 20) -
     )
 
 
-def route_network_components(spark: SparkSession, data_dir: str, max_rounds: int = 64) -> DataFrame:
+def route_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airports grouped into connected networks through observed routes.
 
-    Label propagation: every airport starts with its own code as label and repeatedly takes
-    the smallest label among its neighbours until no label changes. Each round is a join
-    and a grouped minimum over the (deduplicated) edges; rounds are checkpointed so the
-    plan does not grow, and the number of rounds is the network diameter.
+    A network is named by the smallest code in it. Any shape settles, long chains too.
     """
-    flights = physical_flights(spark, data_dir).where(F.col("far_iata").isNotNull())
-    pairs = flights.select(F.col("home_iata").alias("a"), F.col("far_iata").alias("b")).where(F.col("a").isNotNull())
-    edges = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = edges.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        offers = edges.join(labels.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "label")
-        updated = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
-        labels = updated
-        if not changed.take(1):
-            break
-    else:
-        raise RuntimeError(f"route networks did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("iata_code"), F.col("label").alias("component"), "size"
-    )
+    routes = physical_flights(spark, data_dir).where("home_iata is not null and far_iata is not null")
+    found = connected_components(routes.select(F.col("home_iata").alias("a"), F.col("far_iata").alias("b"))).checkpoint()
+    sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return found.join(sizes, "component").select(F.col("node").alias("iata_code"), "component", "size")

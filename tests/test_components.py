@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 
 from flightfold.operators.components import connected_components
+from flightfold.plans import flights
 
 
 def _expected(edges):
@@ -32,3 +33,10 @@ def test_components_of_chains_stars_and_random_graphs(spark):
 
 def test_no_edges(spark):
     assert connected_components(spark.createDataFrame([], "a string, b string")).count() == 0
+
+
+def test_a_long_chain_of_routes_is_one_network(spark, monkeypatch):
+    chain = spark.createDataFrame([(f"A{i:03}", f"A{i + 1:03}") for i in range(150)], "home_iata string, far_iata string")
+    monkeypatch.setattr(flights, "physical_flights", lambda *_: chain)
+    got = flights.route_network_components(spark, "").collect()
+    assert len(got) == 151 and {(r.component, r.size) for r in got} == {("A000", 151)}
