@@ -224,13 +224,16 @@ def backfill_from_landed_files(
 ) -> DataFrame:
     """Decode every accepted landed file and merge all of them into both histories in one run.
 
-    Fails before publishing anything when any landed file is rejected.
+    Fails before publishing anything when any landed file is rejected; all rejected files are then
+    listed in a quarantine folder, which the error names.
     """
     files = read_table(spark, data_dir, "landed_files")
     bad = landed.rejected_files(files)
-    first_bad = bad.select("file_name", "reason").take(5)
-    if first_bad:
-        raise RejectedFilesError(f"landed files cannot be decoded: {[tuple(r) for r in first_bad]}")
+    if bad.take(1):
+        quarantine = new_work_dir(spark, "quarantine")
+        bad.write.parquet(quarantine)
+        count = spark.read.parquet(quarantine).count()
+        raise RejectedFilesError(f"{count} landed files cannot be decoded; they are listed in {quarantine}")
     listings = landed.decode_landed_files(files)
     airports = read_table(spark, data_dir, "airports")
     airlines = read_table(spark, data_dir, "airlines")

@@ -7,9 +7,11 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from flightfold import schemas
+from flightfold.plans import files as file_queries
 from flightfold.sources import landed
 
 from tables import utc
@@ -67,3 +69,12 @@ def test_a_body_is_one_json_document(spark):
     reasons = {r.file_id: r.reason for r in landed.rejected_files(files).collect()}
     bad, no_response = "invalid_json", "no_response"
     assert reasons == {0: bad, 1: bad, 2: no_response, 3: no_response, 4: no_response, 5: bad}
+
+
+def test_backfill_lists_every_rejected_file(spark, monkeypatch):
+    broken = _files(spark, [(name("departures", "JER", 1710072000 + i), '{"response": [') for i in range(12)])
+    monkeypatch.setattr(file_queries, "read_table", lambda *_: broken)
+    with pytest.raises(file_queries.RejectedFilesError, match="^12 landed files") as error:
+        file_queries.backfill_from_landed_files(spark, "")
+    listed = spark.read.parquet(str(error.value).split(" listed in ")[1])
+    assert {r.file_name for r in listed.collect()} == {r.file_name for r in broken.collect()}
