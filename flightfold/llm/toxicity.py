@@ -21,7 +21,7 @@ from flightfold.sources.tables import table_path
 LETTER = np.zeros(256, bool)
 LETTER[65:91] = LETTER[97:123] = LETTER[128:] = True
 BREAK = np.isin(np.arange(256), list(b".!?;:\n"))
-STEMS = (4, 5, 6, 7)  # bytes
+STEMS = (4, 5, 6, 7)  # bytes; a shorter word is its own stem
 
 # Words of English, German, French and Spanish with a part in the grammar.
 WORDS = {
@@ -101,6 +101,15 @@ def _spans(column: pa.Array) -> tuple[SpanHash, np.ndarray, np.ndarray, np.ndarr
     return SpanHash(data), starts, ends, rows, clauses
 
 
+def _stems(starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length of stems, the words that have one and where it ends."""
+    short = np.flatnonzero(ends - starts < STEMS[0])
+    yield short, ends[short]
+    for size in STEMS:
+        long = np.flatnonzero(ends - starts >= size)
+        yield long, starts[long] + size
+
+
 def _is_in(values: np.ndarray, table: np.ndarray) -> np.ndarray:
     if not len(table):
         return np.zeros(len(values), bool)
@@ -123,9 +132,8 @@ class ToxicityModel:
             data = np.frombuffer(words.encode(), np.uint8)
             own_starts, own_ends, _ = word_spans(data, np.array([0, len(data)]), LETTER)
             kind[_is_in(whole, np.sort(SpanHash(data)(own_starts, own_ends)))] = k
-        for size in STEMS:
-            long = np.flatnonzero(ends - starts >= size)
-            kind[long[_is_in(hashes(starts[long], starts[long] + size), self.stems)]] = SYMBOLS.index("insult")
+        for some, stem_ends in _stems(starts, ends):
+            kind[some[_is_in(hashes(starts[some], stem_ends), self.stems)]] = SYMBOLS.index("insult")
         total = np.zeros(len(texts))
         some = np.flatnonzero((kind == SYMBOLS.index("insult")) | (kind == SYMBOLS.index("threat")))
         row_of = np.searchsorted(rows, some, "right") - 1
@@ -153,9 +161,8 @@ def _learn_stems(texts: pa.Array, toxic: np.ndarray, least: float, odds: float)
         smallest = np.full(len(texts), np.iinfo(np.uint64).max)
         np.minimum.at(smallest, row, mix(hashes(starts, ends) + np.uint64(1)))
         sign[at : at + 200] = smallest[at : at + 200]
-        for size in STEMS:
-            long = ends - starts >= size
-            pairs = np.unique(np.stack([hashes(starts[long], starts[long] + size), row[long].astype(np.uint64)], 1), axis=0)
+        for some, stem_ends in _stems(starts, ends):
+            pairs = np.unique(np.stack([hashes(starts[some], stem_ends), row[some].astype(np.uint64)], 1), axis=0)
             stems.append(pairs[:, 0])
             text_of.append(pairs[:, 1].astype(np.int64))
     if not stems:

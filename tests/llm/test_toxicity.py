@@ -45,3 +45,13 @@ def test_odd_rows_and_missing_labels(spark, odd, labelled):
     blank = fit_toxicity(labelled.limit(0))
     assert all(r.toxicity < 0.5 for r in score_toxicity(odd, blank).collect())
     assert score_toxicity(odd.limit(0), model).count() == 0
+
+
+def test_short_insults_are_learned(spark):
+    # Made-up texts; "zug" and "猪" stand for insults of three bytes.
+    draw = random.Random(3)
+    plain = lambda: " ".join("".join(draw.choice("abdeimnorst") for _ in range(8)) for _ in range(6))
+    rows = [(i, f"{plain()} {('zug', '猪')[i % 2] if i % 5 < 2 else 'and'} {plain()}", int(i % 5 < 2)) for i in range(300)]
+    labelled = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    out = score_toxicity(labelled, fit_toxicity(labelled)).collect()
+    assert all((r.toxicity >= 0.5) == bool(r.toxic) for r in out)
