@@ -31,55 +31,53 @@ def _packed(encoding) -> bytes:
     return array("I", encoding.ids).tobytes()
 
 
-class TokenEncoder:
-    """Encodes texts as little-endian unsigned 32-bit ids, without adding special tokens.
+class PieceMemory:
+    """Encodes texts piece by piece and remembers what each distinct piece gave.
 
-    Special strings inside a text are handled as the library does by default. The worker
-    remembers pieces of ``most_chars`` characters in all and forgets them when that is reached.
+    ``_whole`` encodes texts on their own. The worker remembers about ``most_bytes`` of pieces: when
+    half of that is new, it forgets the pieces that it has not met since the last such time.
     """
 
-    def __init__(self, path: str, most_chars: int = 16_000_000):
-        from tokenizers import Tokenizer
+    _PIECE_BYTES = 200  # what a short piece takes: its key, its ids and their places in the table
 
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.library = Tokenizer.from_file(path)
-        spec = json.loads(self.library.to_str())
-        split = spec.get("pre_tokenizer") or {}
-        self._by_piece = (
-            split.get("type") == "ByteLevel" and split.get("use_regex") and not split.get("add_prefix_space")
-            and not spec.get("normalizer") and not spec.get("truncation") and not spec.get("padding")
-        )
-        self._special = [t["content"] for t in spec["added_tokens"]]
+    def __init__(self, most_bytes: int = 96 << 20):
+        self._by_piece = True
+        self._special: list[str] = []
+        self._most_bytes = most_bytes
         self._plain: dict = {}  # what is kept of the key's ids
         self._led: dict = {}  # the same of a space and the key
-        self._chars, self._most_chars = 0, most_chars
+        self._forget()
 
     _kept, _joined = staticmethod(_packed), b"".join
     _shared: ClassVar[dict] = {}
 
     @classmethod
-    def of_worker(cls, path: str, *first_only) -> TokenEncoder:
+    def of_worker(cls, path: str, *first_only) -> PieceMemory:
         """This process's encoder for ``path``, so that tasks inherit what earlier ones learned."""
         if (cls, path) not in cls._shared:
             cls._shared[cls, path] = cls(path, *first_only)
         return cls._shared[cls, path]
 
     def _whole(self, texts: list[str]) -> list:
-        return [self._kept(e) for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+        raise NotImplementedError
 
     def _learn(self, known: dict, pieces: Iterable[str], lead: str) -> None:
-        new = list(set(pieces).difference(known))
-        self._chars += sum(map(len, new))
+        new = set(pieces).difference(known)
+        self._bytes += self._PIECE_BYTES * len(new) + 4 * sum(map(len, new))
+        earlier = self._earlier[lead]
+        known.update((p, earlier[p]) for p in new.intersection(earlier))
+        new = list(new.difference(earlier))
         known.update(zip(new, self._whole([lead + p for p in new])))
 
     def _forget(self) -> None:
-        self._plain, self._led, self._chars = {}, {}, 0
+        self._earlier = {"": self._plain, " ": self._led}
+        self._plain, self._led, self._bytes = {}, {}, 0
 
     def encode(self, texts: list[str]) -> list:
         """The ids of each text."""
         if not self._by_piece:
             return self._whole(texts)
-        if self._chars > self._most_chars:
+        if 2 * self._bytes > self._most_bytes:
             self._forget()
         split: list[tuple[list[str], list[str]] | None] = []
         for text in texts:
@@ -99,6 +97,30 @@ class TokenEncoder:
         ]
 
 
+class TokenEncoder(PieceMemory):
+    """Encodes texts as little-endian unsigned 32-bit ids, without adding special tokens.
+
+    Special strings inside a text are handled as the library does by default.
+    """
+
+    def __init__(self, path: str, most_bytes: int = 96 << 20):
+        from tokenizers import Tokenizer
+
+        super().__init__(most_bytes)
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.library = Tokenizer.from_file(path)
+        spec = json.loads(self.library.to_str())
+        split = spec.get("pre_tokenizer") or {}
+        self._by_piece = (
+            split.get("type") == "ByteLevel" and split.get("use_regex") and not split.get("add_prefix_space")
+            and not spec.get("normalizer") and not spec.get("truncation") and not spec.get("padding")
+        )
+        self._special = [t["content"] for t in spec["added_tokens"]]
+
+    def _whole(self, texts: list[str]) -> list:
+        return [self._kept(e) for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+
+
 class TokenCounter(TokenEncoder):
     """As TokenEncoder, but gives the number of ids of each text.
 
@@ -107,10 +129,9 @@ class TokenCounter(TokenEncoder):
 
     _kept, _joined = staticmethod(len), staticmethod(sum)
 
-    def __init__(self, path: str, frequent: dict[str, int], most_chars: int = 16_000_000):
-        super().__init__(path, most_chars)
+    def __init__(self, path: str, frequent: dict[str, int], most_bytes: int = 96 << 20):
         self._frequent = frequent
-        self._forget()
+        super().__init__(path, most_bytes)
 
     def _forget(self) -> None:
         super()._forget()

@@ -18,7 +18,7 @@ PARTS = ["a", "the", "it's", "don't", "12", "é", "日本", "!", "...", "'", "'s
 def test_ids_equal_the_library(name):
     draw = random.Random(3)
     texts = ["", " ", "  a", *("".join(draw.choices(PARTS, k=draw.randint(1, 12))) for _ in range(5000))]
-    encoder = TokenEncoder(tokenizer_path(name), most_chars=2000)
+    encoder = TokenEncoder(tokenizer_path(name), most_bytes=20_000)
     for at in range(0, len(texts), 97):
         some = texts[at : at + 97]
         got = [np.frombuffer(b, "<u4").tolist() for b in encoder.encode(some)]
