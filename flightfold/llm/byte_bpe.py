@@ -17,8 +17,9 @@ import heapq
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -29,6 +30,8 @@ from flightfold.llm.text import read_documents, slices
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+_NONE = 1 << 62
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """A rank file's tokens (base64 and rank per line)."""
@@ -64,6 +67,25 @@ class MergeTree:
 
     def merge(self, data: bytes) -> list[bytes]:
         """Merge neighbours, lowest rank first and leftmost of equal ones, until none has a rank."""
+        return self._merge_few(data) if len(data) <= 64 else self._merge_many(data)
+
+    def _merge_few(self, data: bytes) -> list[bytes]:
+        """By looking at all neighbours each time, which is the fastest way for a word."""
+        rank = self._ranks.get
+        tokens = [data[at : at + 1] for at in range(len(data))]
+        ranks = [rank(data[at : at + 2], _NONE) for at in range(len(data) - 1)]
+        while ranks and (lowest := min(ranks)) < _NONE:
+            at = ranks.index(lowest)
+            tokens[at : at + 2] = [merged] = [tokens[at] + tokens[at + 1]]
+            del ranks[at]
+            if at:
+                ranks[at - 1] = rank(tokens[at - 1] + merged, _NONE)
+            if at < len(ranks):
+                ranks[at] = rank(merged + tokens[at + 1], _NONE)
+        return tokens
+
+    def _merge_many(self, data: bytes) -> list[bytes]:
+        """By a heap of neighbours that can merge, whose cost hardly grows with the length."""
         size, ranks = len(data), self._ranks
         end, begin = list(range(1, size + 1)), list(range(-1, size))  # of the token at, and the one before, a place
         waiting: list[tuple[int, int, int]] = []
@@ -142,18 +164,21 @@ class RankEncoder(PieceMemory):
         self._matches = regex.compile(SPLIT_PATTERN)
         self._later = later
 
-    def _ids(self, text: str) -> Iterator[int]:
-        split = text if text.isascii() else text.translate(self._later)
-        for match in self._matches.finditer(split):
-            data = text[match.start() : match.end()].encode()
-            whole = self._ranks.get(data)
-            if whole is None:
-                yield from map(self._ranks.__getitem__, self._tree.encode(data))
+    def _ids(self, text: str) -> bytes:
+        if text.isascii():
+            parts = self._matches.findall(text)
+        else:
+            parts = [text[m.start() : m.end()] for m in self._matches.finditer(text.translate(self._later))]
+        ids, ranks = array("I"), self._ranks
+        for part in map(str.encode, parts):
+            if part in ranks:
+                ids.append(ranks[part])
             else:
-                yield whole
+                ids.extend(map(ranks.__getitem__, self._tree.encode(part)))
+        return ids.tobytes()
 
     def _whole(self, texts: list[str]) -> list[bytes]:
-        return [array("I", self._ids(text)).tobytes() for text in texts]
+        return list(map(self._ids, texts))
 
 
 def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
@@ -182,7 +207,10 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = {rank: token for token, rank in read_ranks(ranks_path).items()}
         for batch in batches:
-            decoded = [b"".join(map(tokens.__getitem__, ids.values.to_pylist() if ids.is_valid else ())) for ids in batch.column(1)]
+            lists = batch.column(1)
+            ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy()).tolist()
+            ids = lists.flatten().to_numpy()
+            decoded = [b"".join(map(tokens.__getitem__, ids[a:b].tolist())) for a, b in pairwise([0, *ends])]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id bigint, ids array<int>, decoded binary")

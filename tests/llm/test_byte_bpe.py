@@ -27,7 +27,7 @@ def test_any_join_gives_what_merging_gives():
     tree = MergeTree(ranks, most_known=50)
     for number in range(3**7):
         data = bytes(b"abc"[number // 3**k % 3] for k in range(7))
-        assert tree.encode(data) == tree.merge(data)
+        assert tree.encode(data) == tree.merge(data) == tree._merge_many(data)
         assert tree.join(tree.merge(data[:3]), tree.merge(data[3:])) == tree.merge(data)
 
 
