@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from flightfold.functions.times import null_tokens, observation_stamp
 from flightfold.observe import observed_counts
@@ -12,16 +13,17 @@ from flightfold.operators.merge import merge_latest
 from flightfold.operators.ordering import with_file_position, with_sorted_position
 from flightfold.plans.histories import (
     compute_history,
-    direction_listings,
     due_flight_rows,
     legacy_rows,
     merge_into_history,
     observed_rows,
+    poll_rows,
     publish_histories,
 )
-from flightfold.schemas import ARRIVALS, DEPARTURES, Direction, Profile, WITH_CARRIER_RULES
+from flightfold.schemas import ARRIVALS, DEPARTURES, PROVENANCE, Direction, Profile, WITH_CARRIER_RULES, direction
 from flightfold.session import new_work_dir
 from flightfold.sources import landed
+from flightfold.sources.parts import SCHED_DATE, PartStore
 from flightfold.sources.store import VersionedStore
 from flightfold.sources.tables import read_legacy_history, read_table, type_history
 
@@ -208,7 +210,7 @@ def reject_malformed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class RejectedFilesError(RuntimeError):
-    """Raised before publishing when a batch contains files that cannot be decoded."""
+    """Raised by a strict run before publishing when files cannot be decoded."""
 
 
 def file_history_rows(
@@ -219,21 +221,28 @@ def file_history_rows(
     return observed_rows(due_flight_rows(own, airports, airlines, d, profile, poll="file_name"), poll="file_name")
 
 
+def set_aside_rejects(spark: SparkSession, files: DataFrame, folder: str, strict: bool = False) -> int:
+    """List every file that cannot be decoded in ``folder``; return their number. A strict run then fails."""
+    landed.rejected_files(files).write.parquet(folder)
+    count = spark.read.parquet(folder).count()
+    log.info("%d landed files cannot be decoded; they are listed in %s", count, folder)
+    if count and strict:
+        raise RejectedFilesError(f"{count} landed files cannot be decoded; they are listed in {folder}")
+    return count
+
+
 def backfill_from_landed_files(
-    spark: SparkSession, data_dir: str, store_root: str | None = None, profile: Profile = WITH_CARRIER_RULES
+    spark: SparkSession, data_dir: str, store_root: str | None = None, profile: Profile = WITH_CARRIER_RULES,
+    strict: bool = False,
 ) -> DataFrame:
     """Decode every accepted landed file and merge all of them into both histories in one run.
 
-    Fails before publishing anything when any landed file is rejected; all rejected files are then
-    listed in a quarantine folder, which the error names.
+    Rejected files change nothing in the histories. All of them are first listed in
+    ``<store_root>/_quarantine``; with ``strict``, any of them makes the run fail before publishing.
     """
     files = read_table(spark, data_dir, "landed_files")
-    bad = landed.rejected_files(files)
-    if bad.take(1):
-        quarantine = new_work_dir(spark, "quarantine")
-        bad.write.parquet(quarantine)
-        count = spark.read.parquet(quarantine).count()
-        raise RejectedFilesError(f"{count} landed files cannot be decoded; they are listed in {quarantine}")
+    root = store_root or new_work_dir(spark, "histories-from-files")
+    set_aside_rejects(spark, files, f"{root}/_quarantine/{uuid.uuid4().hex[:12]}", strict)
     listings = landed.decode_landed_files(files)
     airports = read_table(spark, data_dir, "airports")
     airlines = read_table(spark, data_dir, "airlines")
@@ -241,86 +250,59 @@ def backfill_from_landed_files(
     for d in (DEPARTURES, ARRIVALS):
         new = file_history_rows(listings, airports, airlines, d, profile)
         frames[d.name] = merge_into_history(new, legacy_rows(spark, data_dir, d), d, profile)
-    root = store_root or new_work_dir(spark, "histories-from-files")
     _, _, counts = publish_histories(spark, frames, root)
     return spark.createDataFrame(
         [(n, counts[n]) for n in ("departures", "arrivals")], "direction string, history_rows bigint"
     )
 
 
-# ---------------------------------------------------------------- date-partitioned upsert
-
-
-def _sched_date(d: Direction):
-    return F.to_date(F.col(d.sched))
-
+# ---------------------------------------------------------------- histories by scheduled date
 
-def by_date(df: DataFrame) -> DataFrame:
-    """Group rows by scheduled date before a partitioned write, so each date gets few files.
-
-    A rebalance rather than a plain repartition: AQE splits a date that holds a large share
-    of the rows over several tasks instead of sending it to one.
-    """
-    return df.hint("rebalance", "sched_date")
 
+def stored_schema(d: Direction) -> T.StructType:
+    """The columns of a stored history: the published ones and the merge's provenance."""
+    return T.StructType([*d.history_schema.fields, *PROVENANCE.fields])
 
-def create_date_store(spark: SparkSession, root: str, history: DataFrame, d: Direction, profile: Profile) -> None:
-    """Write a first date-partitioned history: ``history`` compacted to one row per key.
 
-    The key holds the scheduled time, so every date is compacted on its own.
-    """
-    initial = merge_into_history(history.limit(0), history, d, profile)
-    by_date(initial.withColumn("sched_date", _sched_date(d))).write.partitionBy("sched_date").parquet(root)
+def dated(history: DataFrame, d: Direction) -> DataFrame:
+    return history.withColumn(SCHED_DATE, F.to_date(d.sched))
 
 
 def upsert_by_sched_date(
-    spark: SparkSession, root: str, new_rows: DataFrame, d: Direction, profile: Profile
-) -> None:
-    """Merge observed rows into a history stored by scheduled date, rewriting touched dates only.
-
-    The touched dates select the stored partitions through a semi join on the partition
-    column, which Spark prunes at run time. The merged rows of those dates replace exactly
-    those partitions (dynamic partition overwrite commits them when the job succeeds);
-    every other partition keeps its files.
+    store: PartStore, new_rows: dict[str, DataFrame], profile: Profile, initial: dict[str, DataFrame] | None = None,
+    tag: str | None = None,
+) -> int:
+    """Merge observed rows of one or both directions into histories stored by scheduled date.
+
+    The merge key holds the scheduled time, so each date is merged on its own: only the dates that
+    new rows touch are read and written. While the store is empty, ``initial`` (with provenance) is
+    compacted and published first. All directions become visible together, in the returned version.
     """
-    # The new rows feed both the choice of dates and the merge; keep them for the run
-    # instead of computing them twice.
-    new = new_rows.withColumn("sched_date", _sched_date(d)).persist()
+    records = [direction(name) for name in new_rows]
+    if store.versions.latest() is None and initial:
+        compacted = {d.name: merge_into_history(initial[d.name].limit(0), initial[d.name], d, profile) for d in records}
+        store.publish({d.name: dated(compacted[d.name], d) for d in records})
+    held, merged = [], {}
     try:
-        touched = new.select("sched_date").distinct()
-        stored = spark.read.parquet(root)
-        current = stored.join(touched, stored["sched_date"].eqNullSafe(touched["sched_date"]), "left_semi")
-        merged = merge_into_history(new.drop("sched_date"), current.drop("sched_date"), d, profile)
-        # Dynamic overwrite stages the new files and swaps in only the partitions present in
-        # the result when the job commits, so the partitions read above stay intact until then.
-        (
-            by_date(merged.withColumn("sched_date", _sched_date(d)))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("sched_date")
-            .parquet(root)
-        )
+        for d in records:
+            # The new rows feed both the choice of dates and the merge.
+            new = dated(new_rows[d.name], d).persist()
+            held.append(new)
+            touched = {r.sched_date for r in new.select(SCHED_DATE).distinct().collect()}
+            current = store.read(d.name, stored_schema(d), touched)
+            merged[d.name] = dated(merge_into_history(new, current, d, profile), d)
+        return store.publish(merged, tag)
     finally:
-        new.unpersist()
+        for new in held:
+            new.unpersist()
 
 
 def history_upsert_by_sched_date(
     spark: SparkSession, data_dir: str, store_root: str | None = None
 ) -> DataFrame:
-    """Build a date-partitioned departure history from the legacy export, then upsert all polls."""
-    root = store_root or new_work_dir(spark, "departures-by-date")
+    """Store the legacy departure history by scheduled date, then upsert all polls."""
+    store = PartStore(spark, store_root or new_work_dir(spark, "departures-by-date"))
     d, profile = DEPARTURES, WITH_CARRIER_RULES
-    create_date_store(spark, root, legacy_rows(spark, data_dir, d), d, profile)
-    polls = read_table(spark, data_dir, "polls")
-    new = observed_rows(
-        due_flight_rows(
-            direction_listings(read_table(spark, data_dir, "listings"), polls, d),
-            read_table(spark, data_dir, "airports"),
-            read_table(spark, data_dir, "airlines"),
-            d,
-            profile,
-        )
-    )
-    upsert_by_sched_date(spark, root, new, d, profile)
-    return spark.read.parquet(root).select(*d.history_names)
-
+    new = poll_rows(spark, data_dir, d, profile)
+    upsert_by_sched_date(store, {d.name: new}, profile, {d.name: legacy_rows(spark, data_dir, d)})
+    return store.read(d.name, stored_schema(d)).select(*d.history_names)

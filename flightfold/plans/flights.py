@@ -16,7 +16,7 @@ from flightfold.operators.codeshare import fill_codeshare_carrier
 from flightfold.operators.components import connected_components
 from flightfold.plans.steps import is_departure, physical_flights, poll_listings
 from flightfold.schemas import WITH_CARRIER_RULES
-from flightfold.sources.tables import distinct_listings, read_table, valid_polls
+from flightfold.sources.tables import read_table, valid_polls
 
 FLIGHT = ["home_iata", "direction", "far_iata", "sched"]
 
@@ -27,7 +27,10 @@ def _home(dep_col: str, arr_col: str) -> Column:
 
 def flight_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-poll physical flights with a parsed scheduled time and the home-side times."""
-    flights = physical_flights(spark, data_dir)
+    flights = physical_flights(
+        spark, data_dir, "status", "dep_time_utc", "arr_time_utc", "dep_iata", "arr_iata",
+        "dep_actual", "arr_actual", "dep_estimated", "arr_estimated",
+    )
     as_of = local_cutoff("polled_at", WITH_CARRIER_RULES)
     actual = parse_wall_time(_home("dep_actual", "arr_actual"))
     est = parse_wall_time(_home("dep_estimated", "arr_estimated"))
@@ -139,18 +142,18 @@ def approx_distinct_routes(spark: SparkSession, data_dir: str, rsd: float = 0.01
     )
 
 
-def approx_top_far_airports(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
-    """Far airports with the most listings, ranked.
+def approx_top_far_airports(spark: SparkSession, data_dir: str, top: int = 20, rsd: float = 0.005) -> DataFrame:
+    """Far airports with the most listings, ranked by estimated counts.
 
-    Counting per far code is a grouped aggregate with map-side combining; the number of far
-    codes is bounded by the airport list, so ranking the counts is cheap. The counts are
-    exact, which is within any heavy-hitter error bound.
+    Copies of a listing count once. One sketch per far code tells them apart (``rsd`` is its
+    relative standard deviation), so only sketches are shuffled, never listings; their number is
+    bounded by the airports flown to.
     """
     polls = valid_polls(read_table(spark, data_dir, "polls"))
-    lst = listings_of_polls(distinct_listings(read_table(spark, data_dir, "listings")), polls)
+    lst = listings_of_polls(read_table(spark, data_dir, "listings"), polls)
     far = F.when(is_departure(), F.col("arr_iata")).otherwise(F.col("dep_iata"))
-    counts = lst.select(far.alias("far_iata")).where(F.col("far_iata").isNotNull()).groupBy("far_iata").agg(
-        F.count(F.lit(1)).alias("est_listings")
+    counts = lst.select("poll_id", "src_pos", far.alias("far_iata")).where(F.col("far_iata").isNotNull()).groupBy("far_iata").agg(
+        F.approx_count_distinct(F.struct("poll_id", "src_pos"), rsd).alias("est_listings")
     )
     topk = counts.orderBy(F.desc("est_listings"), "far_iata").limit(top)
     return topk.select(

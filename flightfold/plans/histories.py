@@ -90,6 +90,19 @@ def legacy_rows(spark: SparkSession, data_dir: str, d: Direction) -> DataFrame:
     return with_provenance(read_legacy_history(spark, data_dir, d), origin=F.lit(0))
 
 
+def poll_rows(spark: SparkSession, data_dir: str, d: Direction, profile: Profile, polls_filter=None) -> DataFrame:
+    """What all valid polls of one direction add to its history, as observed merge candidates."""
+    polls = read_table(spark, data_dir, "polls")
+    if polls_filter is not None:
+        polls = polls.where(polls_filter)
+    listings = direction_listings(read_table(spark, data_dir, "listings"), polls, d)
+    return observed_rows(
+        due_flight_rows(
+            listings, read_table(spark, data_dir, "airports"), read_table(spark, data_dir, "airlines"), d, profile
+        )
+    )
+
+
 def merge_into_history(
     new_rows: DataFrame, history: DataFrame, d: Direction, profile: Profile
 ) -> DataFrame:
@@ -120,19 +133,7 @@ def compute_history(
     ``polls_filter`` and ``history_filter`` are optional column predicates on the polls and
     on the typed legacy rows.
     """
-    polls = read_table(spark, data_dir, "polls")
-    if polls_filter is not None:
-        polls = polls.where(polls_filter)
-    listings = direction_listings(read_table(spark, data_dir, "listings"), polls, d)
-    new = observed_rows(
-        due_flight_rows(
-            listings,
-            read_table(spark, data_dir, "airports"),
-            read_table(spark, data_dir, "airlines"),
-            d,
-            profile,
-        )
-    )
+    new = poll_rows(spark, data_dir, d, profile, polls_filter)
     old = legacy_rows(spark, data_dir, d)
     if history_filter is not None:
         old = old.where(history_filter)
@@ -166,17 +167,11 @@ def refresh_store(
     """
     records = [direction(name) for name in directions]
     store = VersionedStore(spark, store_root)
-    polls = read_table(spark, data_dir, "polls")
-    if polls_filter is not None:
-        polls = polls.where(polls_filter)
-    listings = read_table(spark, data_dir, "listings")
-    airports = read_table(spark, data_dir, "airports")
-    airlines = read_table(spark, data_dir, "airlines")
     frames = {}
     for d in records:
         stored = store.read(d.name)
         base = stored if stored is not None else legacy_rows(spark, data_dir, d)
-        new = observed_rows(due_flight_rows(direction_listings(listings, polls, d), airports, airlines, d, profile))
+        new = poll_rows(spark, data_dir, d, profile, polls_filter)
         frames[d.name] = merge_into_history(new, base, d, profile)
     _, _, counts = publish_histories(spark, frames, store_root)
     return counts

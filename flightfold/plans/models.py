@@ -113,7 +113,7 @@ def predict_departure_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_delay_model(delay_training_rows(spark, data_dir))
     latest = latest_observation_per_flight(spark, data_dir).where(
         (F.col("direction") == DEPARTURES.name) & F.col("actual").isNull()
-        & F.coalesce(normalised_status().isin(*NOT_DEPARTED), F.lit(False))
+        & F.coalesce(normalised_status() == "scheduled", F.lit(False))
     )
     scored = predict_delay(model, flight_features(latest))
     return scored.select(

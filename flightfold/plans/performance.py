@@ -156,7 +156,9 @@ def daily_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def imputed_actual_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a due flight's actual time came from its estimate, per home airport and direction."""
-    flights = filter_known_carrier(physical_flights(spark, data_dir))
+    flights = filter_known_carrier(
+        physical_flights(spark, data_dir, "dep_actual", "arr_actual", "dep_estimated", "arr_estimated")
+    )
     dep = is_departure()
     sched = parse_wall_time("sched_text")
     actual = parse_wall_time(F.when(dep, F.col("dep_actual")).otherwise(F.col("arr_actual")))

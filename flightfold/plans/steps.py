@@ -41,15 +41,24 @@ def sched_text() -> Column:
     return F.when(is_departure(), F.col("dep_time")).otherwise(F.col("arr_time"))
 
 
-def poll_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listings of valid polls of both directions, with far_iata and sched_text."""
+def poll_listings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Listings of valid polls of both directions: poll and position, the flight group's columns
+    (far_iata, sched_text), both carrier codes and the listing ``columns`` asked for."""
     lst = listings_of_polls(read_table(spark, data_dir, "listings"), valid_polls(read_table(spark, data_dir, "polls")))
-    return lst.withColumn("far_iata", far_code()).withColumn("sched_text", sched_text())
+    return lst.select(
+        "poll_id", "src_pos", "home_iata", "direction", "polled_at", "airline_iata", "cs_airline_iata",
+        far_code().alias("far_iata"), sched_text().alias("sched_text"), *columns,
+    )
 
 
-def physical_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reply's flight groups collapsed to one row each (both directions, no cutoff)."""
-    return collapse(poll_listings(spark, data_dir), "far_iata", "sched_text", per_poll=("home_iata", "direction", "polled_at"))
+def physical_flights(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Every reply's flight groups collapsed to one row each (both directions, no cutoff).
+
+    The collapse gathers whole listings, so only the ``columns`` named here are read and shuffled
+    besides those it needs itself.
+    """
+    listings = poll_listings(spark, data_dir, *columns)
+    return collapse(listings, "far_iata", "sched_text", per_poll=("home_iata", "direction", "polled_at"))
 
 
 def collapse_codeshares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,14 +97,14 @@ def filter_airport_direction(spark: SparkSession, data_dir: str, top_airports: i
         .select("home_iata")
     )
     chosen = select_polls(polls, "departures", busiest)
-    lst = listings_of_polls(distinct_listings(read_table(spark, data_dir, "listings")), chosen)
+    lst = distinct_listings(listings_of_polls(read_table(spark, data_dir, "listings"), chosen))
     return lst.select("poll_id", "src_pos", "home_iata", "airline_iata", "dep_iata", "arr_iata", "dep_time")
 
 
 def project_flight_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine departure columns the history uses, for each listing of a departure poll."""
     polls = select_polls(valid_polls(read_table(spark, data_dir, "polls")), "departures")
-    lst = listings_of_polls(distinct_listings(read_table(spark, data_dir, "listings")), polls)
+    lst = distinct_listings(listings_of_polls(read_table(spark, data_dir, "listings"), polls))
     return keep_flight_columns(lst, DEPARTURES, "poll_id", "src_pos")
 
 
@@ -127,7 +136,7 @@ def stamp_observation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _home_side(spark: SparkSession, data_dir: str) -> DataFrame:
     polls = valid_polls(read_table(spark, data_dir, "polls"))
-    lst = listings_of_polls(distinct_listings(read_table(spark, data_dir, "listings")), polls)
+    lst = distinct_listings(listings_of_polls(read_table(spark, data_dir, "listings"), polls))
     return lst.select(
         "poll_id", "src_pos", "direction",
         parse_wall_time(sched_text()).alias("sched"),

@@ -42,11 +42,16 @@ def _reject_reason(reply: Column, body: Column) -> Column:
 
 
 def classify_files(files: DataFrame) -> DataFrame:
-    """Parse each landed file once; add ``reply`` (the parsed body) and ``reason``."""
-    reply = F.from_json("body", REPLY_SCHEMA, _OPTIONS)
-    return files.withColumn("reply", reply).withColumn(
-        "reason", _reject_reason(F.col("reply"), F.col("body"))
-    )
+    """Parse each landed file once; replace ``body`` by ``reply`` (the parsed body) and ``reason``.
+
+    The parsed body passes through a generator, because filters and columns that follow would
+    otherwise be merged with the parser and each parse the text again.
+    """
+    others = [c for c in files.columns if c != "body"]
+    parsed = F.struct("body", F.from_json("body", REPLY_SCHEMA, _OPTIONS).alias("reply"))
+    judged = files.select(*others, F.explode(F.array(parsed)).alias("_p"))
+    reason = _reject_reason(F.col("_p.reply"), F.col("_p.body"))
+    return judged.select(*others, F.col("_p.reply").alias("reply"), reason.alias("reason"))
 
 
 def rejected_files(files: DataFrame) -> DataFrame:
@@ -59,12 +64,12 @@ def rejected_files(files: DataFrame) -> DataFrame:
 def first_landings(files: DataFrame) -> DataFrame:
     """One row per file_name: its earliest landing (ties by smaller file_id).
 
-    ``min_by`` is an aggregate, so replays of a name are reduced on each map partition
-    before the shuffle.
+    The choice is made on names, times and ids alone. Only names that landed more than once are
+    then joined to the files, so bodies stay where they are while those few names can be broadcast.
     """
-    cols = [c for c in files.columns if c != "file_name"]
-    pick = F.min_by(F.struct(*cols), F.struct("landed_at", "file_id"))
-    return files.groupBy("file_name").agg(pick.alias("f")).select("file_name", *[F.col(f"f.{c}") for c in cols])
+    first = F.min_by("file_id", F.struct("landed_at", "file_id"))
+    repeated = files.groupBy("file_name").agg(first.alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
+    return files.join(repeated, "file_name", "left").where("_first is null or file_id = _first").select(*files.columns)
 
 
 def poll_of_file(file_name: Column) -> dict[str, Column]:

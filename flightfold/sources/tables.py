@@ -6,7 +6,9 @@ are lazy: filters and column selections applied later reach the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+import re
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from flightfold import schemas
 from flightfold.functions.times import null_tokens, parse_count, parse_wall_time
@@ -53,21 +55,17 @@ def distinct_listings(listings: DataFrame) -> DataFrame:
 def with_file_position(df: DataFrame) -> DataFrame:
     """Add ``hist_pos``: the row's position in the export, files taken in path order.
 
-    ``df`` must come straight from a file reader. The position is the file's rank among the
-    export's files (a small set, ranked on its own) in the high bits and the 0-based row
-    within the file in the low 40 bits, so it orders rows as they appear in the export.
+    ``df`` must come straight from a file reader. The position is the file's place among the
+    export's file paths in the high bits and the 0-based row within the file in the low 40 bits, so
+    it orders rows as they appear in the export. The reader already lists the files, so the rows are
+    read once and never shuffled for this.
     """
-    tagged = df.withColumn("_file", F.col("_metadata.file_path")).withColumn(
-        "_row", F.col("_metadata.row_index")
-    )
-    files = tagged.select("_file").distinct().withColumn(
-        "_file_rank", F.row_number().over(Window.orderBy("_file")) - 1
-    )
-    return (
-        tagged.join(files, "_file")
-        .withColumn("hist_pos", F.shiftleft(F.col("_file_rank").cast("bigint"), 40) + F.col("_row"))
-        .drop("_file", "_row", "_file_rank")
-    )
+    # The listing writes file:///a where the rows' metadata says file:/a.
+    paths = sorted(re.sub("^([^:/]+:)/+", r"\1/", path) for path in df.inputFiles())
+    own = F.regexp_replace("_metadata.file_path", "^([^:/]+:)/+", "$1/")
+    found = F.array_position(F.lit(paths), own)
+    place = F.when(found > 0, found - 1).otherwise(F.raise_error(F.concat(F.lit("not among the files read: "), own)).cast("bigint"))
+    return df.withColumn("hist_pos", F.shiftleft(place, 40) + F.col("_metadata.row_index"))
 
 
 def type_history(text: DataFrame, d: Direction) -> DataFrame:

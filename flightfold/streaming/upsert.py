@@ -22,21 +22,16 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flightfold import schemas
-from flightfold.plans.files import create_date_store, file_history_rows, upsert_by_sched_date
+from flightfold.plans.files import file_history_rows, upsert_by_sched_date
 from flightfold.plans.histories import merge_into_history
 from flightfold.schemas import Direction, Profile, WITH_CARRIER_RULES
 from flightfold.sources import landed
+from flightfold.sources.parts import PartStore
 from flightfold.sources.store import VersionedStore
 
 log = logging.getLogger(__name__)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def landed_file_stream(
     spark: SparkSession, folder: str, pattern: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -70,15 +65,14 @@ def stream_history_upsert(
     and change nothing else. ``trigger`` defaults to processing what is available, then stop.
 
     ``layout="versions"`` publishes a complete new version per micro-batch. For a history too
-    large to rewrite per batch, ``layout="by_date"`` keeps it partitioned by scheduled date
-    under ``<store_root>/history`` and rewrites only the dates a batch touches.
+    large to rewrite per batch, ``layout="by_date"`` keeps it in a :class:`PartStore`, where a batch
+    rewrites only the dates it touches.
     """
     if layout not in ("versions", "by_date"):
         raise ValueError(f"unknown history layout {layout!r}")
     # Batch numbers count within one stream, so its checkpoint folder tells its batches from others'.
     stream = f"{d.name}-{hashlib.sha256(checkpoint.encode()).hexdigest()[:16]}"
     quarantine = f"{store_root.rstrip('/')}/_quarantine/stream={stream}"
-    dated = f"{store_root.rstrip('/')}/history"
 
     def quarantine_rejects(batch: DataFrame, batch_id: int) -> None:
         # Overwritten, not appended, so a retried batch lists its rejects once.
@@ -87,16 +81,16 @@ def stream_history_upsert(
         )
 
     def fold_by_date(batch: DataFrame, batch_id: int) -> None:
-        # Merging is idempotent, so a retried batch merging its files again changes nothing.
+        store = PartStore(spark, store_root)
+        tag = f"{stream}-batch-{batch_id}"
+        if store.versions.has_tag(tag):
+            log.info("%s: batch %d already published, skipped", d.name, batch_id)
+            return
         quarantine_rejects(batch, batch_id)
         new = file_history_rows(landed.decode_landed_files(batch), airports, airlines, d, profile)
-        if _exists(spark, dated):
-            upsert_by_sched_date(spark, dated, new, d, profile)
-        elif initial_history is not None:
-            create_date_store(spark, dated, initial_history, d, profile)
-            upsert_by_sched_date(spark, dated, new, d, profile)
-        else:
-            create_date_store(spark, dated, new, d, profile)
+        initial = None if initial_history is None else {d.name: initial_history}
+        version = upsert_by_sched_date(store, {d.name: new}, profile, initial, tag)
+        log.info("%s: batch %d published version %d", d.name, batch_id, version)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         store = VersionedStore(spark, store_root)

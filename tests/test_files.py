@@ -1,6 +1,7 @@
 import pytest
 
 from flightfold.plans import files, histories
+from flightfold.sources.tables import with_file_position
 
 from oracle import assert_same, duckdb_sql
 
@@ -24,3 +25,10 @@ def test_history_query_matches_duckdb(spark, tables, name):
 
     fn = HISTORY_QUERIES[name] or getattr(steps, name)
     assert_same(fn(spark, tables), tables, duckdb_sql("plans", name))
+
+
+def test_export_positions_follow_paths_of_any_name(spark, scratch_dir):
+    folder = f"{scratch_dir}/a b%20ü+x/t.parquet"
+    spark.range(6, numPartitions=3).write.parquet(folder)
+    rows = with_file_position(spark.read.parquet(folder)).orderBy("hist_pos").collect()
+    assert [r.id for r in rows] == list(range(6)) and [r.hist_pos >> 40 for r in rows] == [0, 0, 1, 1, 2, 2]

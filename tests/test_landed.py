@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from flightfold import schemas
 from flightfold.plans import files as file_queries
 from flightfold.sources import landed
+from flightfold.sources.store import VersionedStore
+from flightfold.sources.tables import read_table
 
 from tables import utc
 
@@ -71,10 +73,17 @@ def test_a_body_is_one_json_document(spark):
     assert reasons == {0: bad, 1: bad, 2: no_response, 3: no_response, 4: no_response, 5: bad}
 
 
-def test_backfill_lists_every_rejected_file(spark, monkeypatch):
+def test_strict_backfill_lists_every_rejected_file_and_fails(spark, monkeypatch, scratch_dir):
     broken = _files(spark, [(name("departures", "JER", 1710072000 + i), '{"response": [') for i in range(12)])
     monkeypatch.setattr(file_queries, "read_table", lambda *_: broken)
     with pytest.raises(file_queries.RejectedFilesError, match="^12 landed files") as error:
-        file_queries.backfill_from_landed_files(spark, "")
+        file_queries.backfill_from_landed_files(spark, "", store_root=scratch_dir, strict=True)
     listed = spark.read.parquet(str(error.value).split(" listed in ")[1])
     assert {r.file_name for r in listed.collect()} == {r.file_name for r in broken.collect()}
+    assert VersionedStore(spark, scratch_dir).latest() is None
+
+
+def test_a_body_is_parsed_once_and_not_shuffled(spark, sf001):
+    plan = landed.decode_landed_files(read_table(spark, sf001, "landed_files"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json(") == 1
+    assert not [line for line in plan.splitlines() if "Exchange" in line and "body" in line]

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import os
-
 import pytest
 from pyspark.sql import functions as F
 
 from flightfold.plans import files, histories
-from flightfold.schemas import DEPARTURES
+from flightfold.schemas import DEPARTURES, WITH_CARRIER_RULES
+from flightfold.sources.parts import PartStore
 from flightfold.sources.store import VersionedStore
 from flightfold.sources.tables import read_table
 
@@ -55,25 +54,14 @@ def test_upsert_by_sched_date_equals_full_merge_and_keeps_untouched_dates(spark,
     want = histories.departures_history(spark, sf0001, store_root=f"{scratch_dir}/full")
     cols = DEPARTURES.history_names
     assert _rows(got, cols) == _rows(want, cols)
-    # Legacy-only dates (months before the polls) must keep their original files.
-    old_dates = [d for d in os.listdir(root) if d.startswith("sched_date=2025-")]
-    assert old_dates
-
-    def snapshot():
-        return {
-            (d, f): os.path.getmtime(os.path.join(root, d, f))
-            for d in old_dates for f in os.listdir(os.path.join(root, d))
-        }
-
-    before = snapshot()
-    from flightfold.plans.histories import direction_listings, due_flight_rows, observed_rows
-    from flightfold.schemas import WITH_CARRIER_RULES
-
-    new = observed_rows(due_flight_rows(
-        direction_listings(read_table(spark, sf0001, "listings"), read_table(spark, sf0001, "polls"), DEPARTURES),
-        read_table(spark, sf0001, "airports"), read_table(spark, sf0001, "airlines"), DEPARTURES, WITH_CARRIER_RULES,
-    ))
-    files.upsert_by_sched_date(spark, root, new, DEPARTURES, WITH_CARRIER_RULES)
-    assert snapshot() == before
-    again = spark.read.parquet(root).select(*cols)
+    # Dates of the legacy history alone, months before the polls, keep their folders.
+    store = PartStore(spark, root)
+    first, second = store.manifest("departures", 1), store.manifest("departures", 2)
+    untouched = {date for date, run in second.items() if first.get(date) == run}
+    new = histories.poll_rows(spark, sf0001, DEPARTURES, WITH_CARRIER_RULES)
+    touched = {r[0] for r in new.select(F.to_date("dep_time")).distinct().collect()}
+    assert untouched == set(first) - touched and untouched and touched
+    files.upsert_by_sched_date(store, {"departures": new}, WITH_CARRIER_RULES)
+    assert {date for date, run in store.manifest("departures").items() if first.get(date) == run} == untouched
+    again = store.read("departures", files.stored_schema(DEPARTURES)).select(*cols)
     assert _rows(again, cols) == _rows(want, cols)
