@@ -1,13 +1,13 @@
-"""Histories stored by scheduled date behind a manifest.
+"""Histories stored in parts (scheduled dates, or home airports) behind a manifest.
 
-Each run writes the dates it changes into folders of its own, ``data/<table>/run=<id>/sched_date=<date>``,
-and then publishes a manifest: for every date of the history, the run whose folder holds it. Dates
+Each run writes the parts it changes into folders of its own, ``data/<table>/run=<id>/<column>=<part>``,
+and then publishes a manifest: for every part of the history, the run whose folder holds it. Parts
 that a run leaves alone keep their folders, so versions share files. The manifest is a table of a
 :class:`VersionedStore`, which switches readers to it in one step once it is complete; a run that
 fails before that changes nothing for them, and its folders belong to no version.
 
-A manifest has one row per scheduled date. That is a few thousand at most, whatever the number of
-flights, so it may pass through the driver.
+A manifest has one row per part. That is a few thousand dates or airports at most, whatever the
+number of flights, so it may pass through the driver.
 """
 
 from __future__ import annotations
@@ -21,14 +21,17 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from flightfold.sources.store import VersionedStore
 
 SCHED_DATE = "sched_date"
-_NO_DATE = "__HIVE_DEFAULT_PARTITION__"
-_MANIFEST = "sched_date date, run string"
+_NO_PART = "__HIVE_DEFAULT_PARTITION__"
+Part = dt.date | str | None
 
 
 class PartStore:
-    def __init__(self, spark: SparkSession, root: str):
+    """Tables in parts by ``column``: dates (``kind`` date), or text that is safe as a folder name."""
+
+    def __init__(self, spark: SparkSession, root: str, column: str = SCHED_DATE, kind: T.DataType = T.DateType()):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.column, self.kind = column, kind
         self.versions = VersionedStore(spark, f"{self.root}/versions")
         self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -38,32 +41,37 @@ class PartStore:
     def _run_dir(self, table: str, run: str) -> str:
         return f"{self.root}/data/{table}/run={run}"
 
-    def manifest(self, table: str, version: int | None = None) -> dict[dt.date | None, str]:
-        """The run that holds each date of ``table``; empty while nothing is published."""
+    def manifest(self, table: str, version: int | None = None) -> dict[Part, str]:
+        """The run that holds each part of ``table``; empty while nothing is published."""
         rows = self.versions.read(table, version)
-        return {} if rows is None else {r.sched_date: r.run for r in rows.collect()}
+        return {} if rows is None else {r.part: r.run for r in rows.collect()}
 
     def read(
-        self, table: str, schema: T.StructType, dates: Collection[dt.date | None] | None = None, version: int | None = None
+        self, table: str, schema: T.StructType, parts: Collection[Part] | None = None, version: int | None = None
     ) -> DataFrame:
-        """Rows of ``table``, with ``sched_date``; only the given dates' folders are listed and read."""
+        """Rows of ``table``, with the part column; only the given parts' folders are listed and read."""
         manifest = self.manifest(table, version)
-        kept = [d for d in manifest if dates is None or d in dates]
-        typed = T.StructType([*schema.fields, T.StructField("run", T.StringType()), T.StructField(SCHED_DATE, T.DateType())])
+        kept = [p for p in manifest if parts is None or p in parts]
+        typed = T.StructType([*schema.fields, T.StructField("run", T.StringType()), T.StructField(self.column, self.kind)])
         if not kept:
             return self.spark.createDataFrame([], typed).drop("run")
-        paths = [f"{self._run_dir(table, manifest[d])}/{SCHED_DATE}={_NO_DATE if d is None else d}" for d in kept]
+        paths = [f"{self._run_dir(table, manifest[p])}/{self.column}={_NO_PART if p is None else p}" for p in kept]
         rows = self.spark.read.schema(typed).option("basePath", f"{self.root}/data/{table}").parquet(*paths)
-        if dates is not None:
-            known = [d for d in kept if d is not None]
-            rows = rows.where(F.col(SCHED_DATE).isin(known) | (F.col(SCHED_DATE).isNull() if None in kept else F.lit(False)))
+        if parts is not None:
+            known = F.col(self.column).isin([p for p in kept if p is not None])
+            rows = rows.where(known | F.col(self.column).isNull() if None in kept else known)
         return rows.drop("run")
 
+    def _part(self, folder: str) -> Part:
+        value = folder.partition("=")[2]
+        return None if value == _NO_PART else dt.date.fromisoformat(value) if isinstance(self.kind, T.DateType) else value
+
     def publish(self, tables: dict[str, DataFrame], tag: str | None = None) -> int:
-        """Replace, in each table, the dates that its frame has rows of; return the new version.
+        """Replace, in each table, the parts that its frame has rows of; return the new version.
 
-        Frames carry ``sched_date``. Other tables stay as they are. Rows are grouped by date before the write with a rebalance, so
-        each date gets few files and a date with a large share of the rows is still split.
+        Frames carry the part column. Other tables stay as they are. Rows are grouped by part before
+        the write with a rebalance, so each part gets few files and one with a large share of the
+        rows is still split.
         """
         data = self._path(f"{self.root}/data")
         known = [s.getPath().getName() for s in self._files.listStatus(data)] if self._files.exists(data) else []
@@ -72,13 +80,13 @@ class PartStore:
             run = uuid.uuid4().hex[:16]
             folder = self._run_dir(table, run)
             self._runs.add((table, run))
-            rows.hint("rebalance", SCHED_DATE).write.partitionBy(SCHED_DATE).parquet(folder)
-            written = [s.getPath().getName().partition("=") for s in self._files.listStatus(self._path(folder))]
-            changed = {None if d == _NO_DATE else dt.date.fromisoformat(d): run for name, _, d in written if name == SCHED_DATE}
+            rows.hint("rebalance", self.column).write.partitionBy(self.column).parquet(folder)
+            written = [s.getPath().getName() for s in self._files.listStatus(self._path(folder))]
+            changed = {self._part(name): run for name in written if name.startswith(f"{self.column}=")}
             manifests[table] = self.manifest(table) | changed
+        schema = T.StructType([T.StructField("part", self.kind), T.StructField("run", T.StringType())])
         version, _ = self.versions.publish(
-            {table: self.spark.createDataFrame(list(m.items()), _MANIFEST).coalesce(1) for table, m in manifests.items() if m},
-            tag=tag,
+            {table: self.spark.createDataFrame(list(m.items()), schema).coalesce(1) for table, m in manifests.items() if m}, tag=tag
         )
         self._published.append(version)
         return version
