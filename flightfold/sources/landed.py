@@ -9,7 +9,7 @@ afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from flightfold import schemas
 from flightfold.functions.times import parse_count
@@ -26,6 +26,22 @@ _OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 FILE_NAME_PATTERN = r"direction=([^/]+)/home_iata=([^/]+)/([0-9]+)\.json$"
 
 
+def reply_files(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
+    """The ``.json`` replies under ``folder`` as landed files, read whole, as a batch or as a stream.
+
+    ``file_name`` is the path from its ``direction=`` folder on; a file lands when it is last changed.
+    """
+    reader = (spark.readStream if stream else spark.read).format("text")
+    files = reader.option("wholetext", True).option("recursiveFileLookup", True).option("pathGlobFilter", "*.json").load(folder)
+    # Paths are URL-encoded, but for their plus signs.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    name = F.regexp_extract(path, r"direction=[^/]+/home_iata=[^/]+/[0-9]+\.json$", 0)
+    return files.select(
+        F.xxhash64(name).alias("file_id"), name.alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("landed_at"), F.col("value").alias("body"),
+    )
+
+
 def _reject_reason(reply: Column, body: Column) -> Column:
     """Null for an accepted body, else 'invalid_json' or 'no_response'.
 

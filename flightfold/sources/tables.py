@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from flightfold import schemas
 from flightfold.functions.times import null_tokens, parse_count, parse_wall_time
@@ -52,20 +52,26 @@ def distinct_listings(listings: DataFrame) -> DataFrame:
     return listings.dropDuplicates(["poll_id", "src_pos"])
 
 
-def with_file_position(df: DataFrame) -> DataFrame:
-    """Add ``hist_pos``: the row's position in the export, files taken in path order.
+def file_place(df: DataFrame) -> Column:
+    """The place of each row's file among the paths ``df`` reads, from 0.
 
-    ``df`` must come straight from a file reader. The position is the file's place among the
-    export's file paths in the high bits and the 0-based row within the file in the low 40 bits, so
-    it orders rows as they appear in the export. The reader already lists the files, so the rows are
-    read once and never shuffled for this.
+    The reader already lists the files, so no row is read or shuffled for this.
     """
     # The listing writes file:///a where the rows' metadata says file:/a.
     paths = sorted(re.sub("^([^:/]+:)/+", r"\1/", path) for path in df.inputFiles())
     own = F.regexp_replace("_metadata.file_path", "^([^:/]+:)/+", "$1/")
     found = F.array_position(F.lit(paths), own)
-    place = F.when(found > 0, found - 1).otherwise(F.raise_error(F.concat(F.lit("not among the files read: "), own)).cast("bigint"))
-    return df.withColumn("hist_pos", F.shiftleft(place, 40) + F.col("_metadata.row_index"))
+    return F.when(found > 0, found - 1).otherwise(F.raise_error(F.concat(F.lit("not among the files read: "), own)).cast("bigint"))
+
+
+def with_file_position(df: DataFrame) -> DataFrame:
+    """Add ``hist_pos``: the row's position in the export, files taken in path order.
+
+    ``df`` must come straight from a file reader. The position is the file's place among the
+    export's file paths in the high bits and the 0-based row within the file in the low 40 bits, so
+    it orders rows as they appear in the export.
+    """
+    return df.withColumn("hist_pos", F.shiftleft(file_place(df), 40) + F.col("_metadata.row_index"))
 
 
 def type_history(text: DataFrame, d: Direction) -> DataFrame:
