@@ -21,7 +21,8 @@ from flightfold.sources.tables import read_table, valid_polls
 FLIGHT = ["home_iata", "direction", "far_iata", "sched"]
 
 
-def _home(dep_col: str, arr_col: str) -> Column:
+def home_side(dep_col: str, arr_col: str) -> Column:
+    """The home airport's column: the first of a departure, the second of an arrival."""
     return F.when(is_departure(), F.col(dep_col)).otherwise(F.col(arr_col))
 
 
@@ -32,8 +33,8 @@ def flight_observations(spark: SparkSession, data_dir: str) -> DataFrame:
         "dep_actual", "arr_actual", "dep_estimated", "arr_estimated",
     )
     as_of = local_cutoff("polled_at", WITH_CARRIER_RULES)
-    actual = parse_wall_time(_home("dep_actual", "arr_actual"))
-    est = parse_wall_time(_home("dep_estimated", "arr_estimated"))
+    actual = parse_wall_time(home_side("dep_actual", "arr_actual"))
+    est = parse_wall_time(home_side("dep_estimated", "arr_estimated"))
     return flights.select(
         "poll_id", "src_pos", "home_iata", "direction", "far_iata", "polled_at", "airline_iata", "status",
         "dep_time_utc", "arr_time_utc", "dep_iata", "arr_iata",
@@ -111,6 +112,24 @@ def codeshare_partner_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def codeshare_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of flights with at least one marketing partner, per home airport and month.
+
+    All listings of a flight in all polls count, so each flight is reduced to one flag first.
+    """
+    filled = fill_codeshare_carrier(poll_listings(spark, data_dir), "far_iata", "sched_text")
+    sold = F.coalesce(F.col("airline_iata") != F.col("cs_filled"), F.lit(False))
+    flights = (
+        filled.withColumn("sched", parse_wall_time("sched_text")).where("sched is not null")
+        .groupBy(*FLIGHT).agg(F.max(sold).alias("partner"))
+    )
+    with_partner = F.count(F.when(F.col("partner"), 1))
+    return flights.groupBy("home_iata", F.trunc("sched", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("flights"), with_partner.alias("with_partner"),
+        (with_partner / F.count(F.lit(1))).alias("partner_share"),
+    )
+
+
 def block_time_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scheduled block time per route from the feed's UTC times, each flight once (latest poll)."""
     obs = flight_observations(spark, data_dir)

@@ -188,3 +188,25 @@ def punctuality_by_terminal(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     return one(DEPARTURES, "dep_terminal").unionByName(one(ARRIVALS, "arr_terminal"))
+
+
+def knock_on_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late arrivals of one hour go with late departures of the next, per home airport.
+
+    Delays are averaged per clock hour before the hours are joined, so a busy hour weighs as much as
+    a quiet one and the join sees one row per hour.
+    """
+
+    def hourly(d: Direction) -> DataFrame:
+        rows = with_delay(compute_history(spark, data_dir, d), d).where(F.col("delay_min").isNotNull() & F.col(d.home).isNotNull())
+        hour = F.date_trunc("hour", d.sched).cast("timestamp_ntz")
+        return rows.groupBy(F.col(d.home).alias("home_iata"), hour.alias("hour")).agg(F.avg("delay_min").alias(d.name))
+
+    next_hour = hourly(DEPARTURES).withColumn("hour", F.col("hour") - F.expr("interval 1 hour"))
+    pairs = hourly(ARRIVALS).join(next_hour, ["home_iata", "hour"])
+    x, y = F.col("arrivals"), F.col("departures")
+    x_varies, y_varies = F.min(x) < F.max(x), F.min(y) < F.max(y)
+    return pairs.groupBy("home_iata").agg(
+        F.count(F.lit(1)).alias("hour_pairs"), F.avg(x).alias("avg_arrival_delay_min"), F.avg(y).alias("avg_departure_delay_min"),
+        F.when(x_varies & y_varies, F.corr(x, y)).alias("correlation"), F.when(x_varies, F.regr_slope(y, x)).alias("carry_over"),
+    )
