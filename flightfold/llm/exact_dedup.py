@@ -4,8 +4,9 @@ Texts are equal when they agree after white space is deleted. Sampled splitters
 normalised texts into ranges; within a range an external sort puts equal texts next to each
 other, and each is compared in full with its neighbour. Splitters are a text's first characters, a
 hash and a salt: they stay small however long the texts are, and copies of one text, however many,
-are spread over several ranges. What each range finds (one row for a run of equal texts) is then
-joined by digest.
+are spread over several ranges. Each range leaves one row for a run of equal texts, so a second sort
+without salts can put these next to each other and compare them in the same way. The digest of a text
+only names its class: it decides nothing about equality.
 """
 
 from __future__ import annotations
@@ -44,12 +45,13 @@ def duplicate_classes(docs: DataFrame, salts: int = 64) -> DataFrame:
     runs = ranged.sortWithinPartitions(*dealt, "content").groupBy(*dealt, "content").agg(
         F.min(_preference(F.col("length"), F.col("doc_id"))).alias("best"), F.count(F.lit(1)).alias("size")
     )
+    whole = ["lead", "hash"]
+    sorted_runs = runs.repartitionByRange(*whole).sortWithinPartitions(*whole, "content")
     classes = (
-        runs.select(F.sha2("content", 256).alias("text_sha256"), "best", "size")
-        .groupBy("text_sha256")
+        sorted_runs.groupBy(*whole, "content")
         .agg(F.min("best").alias("best"), F.sum("size").alias("size"))
         .where("size > 1")
-        .select("text_sha256", F.col("best.doc_id").alias("keep_id"), F.col("size").alias("group_size"), F.lit(True).alias("shared"))
+        .select(F.sha2("content", 256).alias("text_sha256"), F.col("best.doc_id").alias("keep_id"), F.col("size").alias("group_size"), F.lit(True).alias("shared"))
     )
     keep = F.when(F.col("shared"), F.col("keep_id")).otherwise(F.col("doc_id"))
     return (

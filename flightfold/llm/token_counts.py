@@ -1,9 +1,8 @@
 """Token counts of whole texts through a two-tier lookup on the map side.
 
-The first tier is a table of the corpus's most frequent pieces and their token counts, broadcast
-to all tasks; its size is a parameter. Pieces it lacks are encoded once per worker, which
-remembers them. No piece of text is ever shuffled: the table comes from each task's own most
-frequent pieces.
+The first tier is a table of frequent pieces and their token counts, broadcast to all tasks; its size
+is a parameter. Pieces it lacks are encoded once per worker, which remembers them. No piece of text is
+ever shuffled: the table comes from a bounded sample of texts, and every count from the whole text.
 """
 
 from __future__ import annotations
@@ -19,24 +18,15 @@ from flightfold.llm.encoding import TokenCounter, tokenizer_path
 from flightfold.llm.text import read_documents, slices
 
 
-def frequent_pieces(docs: DataFrame, most: int) -> list[str]:
-    """The ``most`` most frequent pieces between spaces, counted over all texts."""
+def frequent_pieces(docs: DataFrame, most: int, sample: int = 2000, chars: int = 4000) -> list[str]:
+    """The ``most`` most frequent pieces between spaces in the first ``chars`` characters of ``sample`` texts.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[str] = Counter()
-        for batch in slices(batches):
-            for text in batch.column(1).to_pylist():
-                seen.update((text or "").split(" ")[1:])
-            if len(seen) > 20 * most:
-                seen = Counter(dict(seen.most_common(5 * most)))
-        top = seen.most_common(most)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([p for p, _ in top], pa.string()), pa.array([n for _, n in top], pa.int64())], ["piece", "n"]
-        )
-
-    top = docs.select("doc_id", "text").mapInArrow(count, "piece string, n bigint")
-    ranked = top.where(F.length("piece") <= 40).groupBy("piece").agg(F.sum("n").alias("n"))
-    return [r.piece for r in ranked.orderBy(F.desc("n"), "piece").limit(most).collect()]
+    Any table gives the same counts, so a bounded sample is enough to make it a fast one.
+    """
+    seen: Counter[str] = Counter()
+    for row in docs.select(F.substring("text", 1, chars).alias("text")).where("text is not null").take(sample):
+        seen.update(piece for piece in row.text.split(" ")[1:] if len(piece) <= 40)
+    return [piece for piece, _ in seen.most_common(most)]
 
 
 def _sentencepiece_counts(path: str):

@@ -200,13 +200,14 @@ def fit_toxicity(labelled: DataFrame, least: float = 0.002, odds: float = 20.0)
     return model
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """All columns of ``docs`` and ``toxicity``, from the whole ``text`` alone (0 to 1).
+def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:
+    """All columns of ``docs`` and the score ``name``, from the whole ``text`` alone (0 to 1).
 
-    Null texts count as empty and get the score of a text without matches.
+    Null texts count as empty and get the score of a text without matches. A column of that name is
+    replaced.
     """
     score = F.pandas_udf(lambda texts: _scores(texts, model), "double")
-    return docs.withColumn("toxicity", score(F.coalesce("text", F.lit(""))))
+    return docs.withColumn(name, score(F.coalesce("text", F.lit(""))))
 
 
 def _scores(texts, model):

@@ -17,7 +17,7 @@ def test_each_stage_takes_effect(spark, scratch_dir):
     rows += [(300 + i, f"{_text(300 + i, 20)} you grubzak {_text(800 + i, 5)}") for i in range(60)]
     rows += [(400, _text(100).replace(" ", "\n")), (401, f"{_text(101)} more"), (402, f"{_text(402)} {_text(9000, 15)} end")]
     rows += [*ODD, ODD[0]]
-    docs = spark.createDataFrame([(*r, "clash") for r in rows], "doc_id bigint, text string, kept string")
+    docs = spark.createDataFrame([(*r, "clash", "own") for r in rows], "doc_id bigint, text string, kept string, toxicity string")
     docs.write.parquet(f"{scratch_dir}/documents.parquet")
     labels = [(i, int(i >= 300)) for i in [*range(100, 220), *range(300, 360)]]
     spark.createDataFrame(labels, "doc_id bigint, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
@@ -27,6 +27,7 @@ def test_each_stage_takes_effect(spark, scratch_dir):
         now = stage(spark, now, scratch_dir)
         assert now.columns == docs.columns
         now = now.checkpoint()
+        assert {r.toxicity for r in now.select("toxicity").distinct().collect()} == {"own"}
         left.append([r.doc_id for r in now.collect()])
     clean = set(range(100, 220))
     toxic, exact, near, leaks = left
