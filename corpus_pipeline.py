@@ -35,7 +35,7 @@ def _of(docs: DataFrame, decided: DataFrame, how: str) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     model = fit_on_labels(docs, spark.read.parquet(table_path(sf_dir, "labels")))
-    return score_toxicity(docs, model).where("toxicity < 0.5").select(*docs.columns)
+    return score_toxicity(docs, model, "_score").where("_score < 0.5").select(*docs.columns)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
