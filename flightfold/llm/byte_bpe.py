@@ -59,7 +59,7 @@ def later_characters() -> dict[int, str]:
 class MergeTree:
     """Encodes byte strings by merging, with ``ranks`` of all single bytes and longer tokens."""
 
-    def __init__(self, ranks: dict[bytes, int], most_known: int = 200_000):
+    def __init__(self, ranks: dict[bytes, int], most_known: int = 50_000):
         self._ranks = ranks
         self._known: dict[bytes, list[bytes]] = {}
         self._pairs: dict[tuple[bytes, bytes], bool] = {}
@@ -157,7 +157,7 @@ class MergeTree:
 class RankEncoder(PieceMemory):
     """Encodes texts as little-endian unsigned 32-bit ids by a rank file, special strings as text."""
 
-    def __init__(self, path: str, later: dict[int, str], most_bytes: int = 96 << 20):
+    def __init__(self, path: str, later: dict[int, str], most_bytes: int = 40 << 20):
         super().__init__(most_bytes)
         self._ranks = read_ranks(path)
         self._tree = MergeTree(self._ranks)
