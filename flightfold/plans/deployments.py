@@ -20,8 +20,11 @@ from flightfold.sources.store import VersionedStore
 log = logging.getLogger(__name__)
 
 
-def both_directions(departures: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Both histories in one layout: ``terminal``, ``actual`` and ``estimated`` are the home airport's."""
+def both_directions(departures: DataFrame, arrivals: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Both histories in one layout: ``terminal``, ``actual`` and ``estimated`` are the home airport's.
+
+    Columns named in ``carry`` come last.
+    """
 
     def rows(history: DataFrame, d: Direction) -> DataFrame:
         side = d.home[:3]
@@ -30,7 +33,7 @@ def both_directions(departures: DataFrame, arrivals: DataFrame) -> DataFrame:
             F.lit(d.name).alias("direction"), "airline_name", "airport_name", "airline_iata", "dep_iata", "arr_iata",
             F.col(f"{side}_terminal").alias("terminal"), "dep_time",
             *[F.col(c) if d is ARRIVALS else F.lit(None).cast("timestamp_ntz").alias(c) for c in only_arrivals],
-            F.col(d.actual).alias("actual"), F.col(d.estimated).alias("estimated"), "status", "delayed", "stamp",
+            F.col(d.actual).alias("actual"), F.col(d.estimated).alias("estimated"), "status", "delayed", "stamp", *carry,
         )
 
     return rows(departures, DEPARTURES).unionByName(rows(arrivals, ARRIVALS))

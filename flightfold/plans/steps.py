@@ -27,6 +27,10 @@ from flightfold.plans.histories import due_departures_enriched
 from flightfold.schemas import DEPARTURES, WITH_CARRIER_RULES
 from flightfold.sources.tables import distinct_listings, first_landing, read_legacy_history, read_table, valid_polls
 
+# What all listings of a reply share.
+_OF_REPLY = ("home_iata", "direction", "polled_at")
+
+
 def is_departure() -> Column:
     return F.col("direction") == "departures"
 
@@ -58,7 +62,16 @@ def physical_flights(spark: SparkSession, data_dir: str, *columns: str) -> DataF
     besides those it needs itself.
     """
     listings = poll_listings(spark, data_dir, *columns)
-    return collapse(listings, "far_iata", "sched_text", per_poll=("home_iata", "direction", "polled_at"))
+    return collapse(listings, "far_iata", "sched_text", per_poll=_OF_REPLY)
+
+
+def landed_flights(listings: DataFrame, *columns: str) -> DataFrame:
+    """The same for the decoded listings of landed files, whose names tell the replies apart."""
+    own = listings.select(
+        "file_name", "src_pos", *_OF_REPLY, "airline_iata", "cs_airline_iata",
+        far_code().alias("far_iata"), sched_text().alias("sched_text"), *columns,
+    )
+    return collapse(own, "far_iata", "sched_text", poll="file_name", per_poll=_OF_REPLY)
 
 
 def collapse_codeshares(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,11 +98,16 @@ def poll_of_file(file_name: Column) -> dict[str, Column]:
 
 
 def accepted_replies(files: DataFrame) -> DataFrame:
-    """Accepted files, each file_name once, with poll identity and the parsed listings.
+    """Accepted files, each file_name once, with poll identity and the parsed listings."""
+    return accepted(classify_files(first_landings(files)))
+
+
+def accepted(judged: DataFrame) -> DataFrame:
+    """Of classified files, those without a reason to reject them.
 
     Columns: file_name, home_iata, direction, polled_at, landed_at, file_id, response.
     """
-    ok = classify_files(first_landings(files)).where(F.col("reason").isNull())
+    ok = judged.where(F.col("reason").isNull())
     ident = poll_of_file(F.col("file_name"))
     return ok.select(
         "file_name",

@@ -117,3 +117,9 @@ class VersionedStore:
         """
         v = self.latest()
         return v is not None and self._fs.exists(self._path_cls(f"{self.version_dir(v)}/_TAG={tag}"))
+
+    def tag(self) -> str | None:
+        """The tag of the newest complete version."""
+        v = self.latest()
+        names = [] if v is None else [s.getPath().getName() for s in self._fs.listStatus(self._path_cls(self.version_dir(v)))]
+        return next((name.removeprefix("_TAG=") for name in names if name.startswith("_TAG=")), None)
