@@ -1,12 +1,13 @@
 """Data-quality counters gathered while a plan runs, through ``DataFrame.observe``.
 
 Observed metrics are computed by the same tasks that produce the rows, so counting rejects
-costs no extra pass over the data. They are logged when the action that runs the plan ends.
+costs no extra pass over the data. :func:`metrics` logs and returns them once the plan has run.
 """
 
 from __future__ import annotations
 
 import logging
+import time
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -24,10 +25,18 @@ def observed_counts(df: DataFrame, name: str, metrics: dict[str, Column]) -> Dat
 
 
 def metrics(name: str) -> dict | None:
-    """The metrics of the last run of the plan registered under ``name``, if it has run."""
+    """The metrics of the last plan registered under ``name``, or None if it has not run.
+
+    The counts arrive just after the action ends, so this waits for them, but only for two seconds.
+    """
     obs = _observations.get(name)
     if obs is None:
         return None
+    latest = time.monotonic() + 2
+    while not obs._jo.future().isCompleted():
+        if time.monotonic() > latest:
+            return None
+        time.sleep(0.01)
     values = obs.get
     log.info("%s: %s", name, values)
     return values

@@ -13,9 +13,9 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from flightfold.plans.flights import latest_observation_per_flight
+from flightfold.plans.flights import FLIGHT, latest_observation_per_flight
 from flightfold.session import new_work_dir
 from flightfold.plans.performance import departures_with_delay, normalised_status
 from flightfold.schemas import ARRIVALS, DEPARTURES
@@ -125,50 +125,69 @@ def predict_departure_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ cancellation risk
 
 
-def cancellation_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Observed outcomes: legacy history rows and the latest state of polled flights.
+# What became of the carrier's last flight on the route is a category besides the flight's own.
+RISK_CATEGORIES = (*CATEGORIES, "last_outcome")
+
+
+def flights_with_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each flight of the legacy histories and polls once, with ``cancelled`` (0 or 1) once that is settled.
 
-    A flight counts as an outcome once its latest status is final (not scheduled or active).
+    A flight is settled when its status is neither scheduled nor active. Polls are newer than the
+    histories, so their word counts. ``last_outcome`` tells what became of the carrier's last settled
+    flight before it on the same route.
     """
     dep = read_legacy_history(spark, data_dir, DEPARTURES).select(
         F.col("dep_iata").alias("home_iata"), F.col("arr_iata").alias("far_iata"), "airline_iata",
-        F.lit("departures").alias("direction"), F.col("dep_time").alias("sched"), "status",
+        F.lit("departures").alias("direction"), F.col("dep_time").alias("sched"), "status", "stamp",
     )
     arr = read_legacy_history(spark, data_dir, ARRIVALS).select(
         F.col("arr_iata").alias("home_iata"), F.col("dep_iata").alias("far_iata"), "airline_iata",
-        F.lit("arrivals").alias("direction"), F.col("arr_time").alias("sched"), "status",
+        F.lit("arrivals").alias("direction"), F.col("arr_time").alias("sched"), "status", "stamp",
     )
     polled = latest_observation_per_flight(spark, data_dir).select(
-        "home_iata", "far_iata", "airline_iata", "direction", "sched", "status"
+        "home_iata", "far_iata", "airline_iata", "direction", "sched", "status", "stamp", "poll_id"
     )
-    rows = dep.unionByName(arr).unionByName(polled).where(F.col("sched").isNotNull())
-    final = rows.where(~F.coalesce(normalised_status().isin(*NOT_DEPARTED), F.lit(True)))
-    return flight_features(final.withColumn("cancelled", (normalised_status() == "cancelled").cast("double")))
+    rows = polled.unionByName(dep.unionByName(arr), allowMissingColumns=True).where("sched is not null")
+    newest = F.max_by(
+        F.struct("airline_iata", "status", "stamp", "poll_id"),
+        F.struct(F.col("poll_id").isNotNull(), F.col("stamp"), F.col("status"), F.col("airline_iata")),
+    )
+    flights = rows.groupBy(*FLIGHT).agg(newest.alias("f")).select(*FLIGHT, "f.*")
+    settled = ~F.coalesce(normalised_status().isin(*NOT_DEPARTED), F.lit(True))
+    flights = flights.withColumn("cancelled", F.when(settled, (normalised_status() == "cancelled").cast("double")))
+    route = Window.partitionBy("direction", "home_iata", "far_iata", "airline_iata").orderBy("sched")
+    last = F.last("cancelled", ignorenulls=True).over(route.rowsBetween(Window.unboundedPreceding, -1))
+    return flight_features(flights.withColumn("last_outcome", F.when(last == 1, "cancelled").when(last == 0, "operated")))
+
+
+def cancellation_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The settled flights."""
+    return flights_with_outcome(spark, data_dir).where("cancelled is not null")
 
 
 def fit_cancellation_model(train: DataFrame, pseudo_count: float = 50.0) -> PipelineModel:
     """Fit a shrunken logistic model of cancellation on the flight's categories and time."""
-    train = _fill_categories(train, CATEGORIES).persist()
+    train = _fill_categories(train, RISK_CATEGORIES).persist()
     try:
         lr = LogisticRegression(
             featuresCol="features", labelCol="cancelled", regParam=shrinkage(train, pseudo_count),
             elasticNetParam=0.0, standardization=False, maxIter=50, tol=1e-4,
         )
-        return _stored(_encoder(CATEGORIES, lr).fit(train), train.sparkSession, "cancellation")
+        return _stored(_encoder(RISK_CATEGORIES, lr).fit(train), train.sparkSession, "cancellation")
     finally:
         train.unpersist()
 
 
 def predict_cancellation(model: PipelineModel, flights: DataFrame) -> DataFrame:
-    out = model.transform(_fill_categories(flights, CATEGORIES))
+    out = model.transform(_fill_categories(flights, RISK_CATEGORIES))
     return out.withColumn("cancel_probability", vector_to_array("probability")[1])
 
 
 def cancellation_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chance of cancellation of every flight still scheduled at its latest poll."""
-    model = fit_cancellation_model(cancellation_training_rows(spark, data_dir))
-    latest = latest_observation_per_flight(spark, data_dir).where(normalised_status() == "scheduled")
-    scored = predict_cancellation(model, flight_features(latest))
+    flights = flights_with_outcome(spark, data_dir)
+    model = fit_cancellation_model(flights.where("cancelled is not null"))
+    scored = predict_cancellation(model, flights.where((normalised_status() == "scheduled") & F.col("poll_id").isNotNull()))
     return scored.select(
         "direction", "home_iata", "far_iata", "sched", "airline_iata", "poll_id", "stamp",
         F.round("cancel_probability", 4).alias("cancel_probability"),

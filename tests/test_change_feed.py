@@ -61,12 +61,13 @@ def test_a_change_is_the_best_row_of_its_day_if_it_beats_what_is_stored(spark):
 
 
 def test_each_version_left_is_the_merge_up_to_its_week(spark, sf0001):
-    got = {(r.direction, r.week_start): (r.history_rows, r.with_actual) for r in expire_history_versions(spark, sf0001).collect()}
+    got = {(r.direction, r.week_start): (r.history_rows, r.with_actual) for r in expire_history_versions(spark, sf0001, keep=2).collect()}
     weeks = {week for _, week in got}
-    assert len(weeks) == 4 and len(got) == 8
+    polled = poll_rows(spark, sf0001, DEPARTURES, WITH_CARRIER_RULES).unionByName(poll_rows(spark, sf0001, ARRIVALS, WITH_CARRIER_RULES), True)
+    runs = {r[0] for r in polled.select(F.date_trunc("week", "stamp").cast("date")).distinct().collect()}
+    assert weeks == set(sorted(runs)[-2:]) and len(runs) > 2 and len(got) == 4
     for (name, week), sizes in got.items():
         d = DEPARTURES if name == "departures" else ARRIVALS
         new = poll_rows(spark, sf0001, d, WITH_CARRIER_RULES, observation_stamp("polled_at", WITH_CARRIER_RULES) < F.lit(week + dt.timedelta(days=7)))
         merged = merge_into_history(new, legacy_rows(spark, sf0001, d), d, WITH_CARRIER_RULES)
         assert tuple(merged.agg(F.count(F.lit(1)), F.count(d.actual)).first()) == sizes
-    assert all(week.weekday() == 0 for week in weeks)

@@ -75,8 +75,8 @@ def test_alerts_name_the_earliest_report_and_the_latest_state(spark, tables):
     assert len(got) == len(set(got)) and set(got) == _expected_alerts(spark, tables) and got
 
 
-def test_late_files_and_restarts_correct_alerts_and_raise_none_twice(spark, tables, scratch_dir):
-    files = pq.read_table(f"{tables}/landed_files.parquet")
+def test_late_files_and_restarts_correct_alerts_and_raise_none_twice(spark, sf0001, scratch_dir):
+    files = pq.read_table(f"{sf0001}/landed_files.parquet")
     source, root = f"{scratch_dir}/in", f"{scratch_dir}/out"
     os.mkdir(source)
     newest_first = files.sort_by([("file_name", "descending")])
@@ -85,7 +85,7 @@ def test_late_files_and_restarts_correct_alerts_and_raise_none_twice(spark, tabl
     for i, portion in enumerate([newest_first[:half], newest_first[half:], files]):
         pq.write_table(portion, f"{source}/{i}.parquet")
         follow_flights(spark, landed_file_stream(spark, source), root).awaitTermination()
-    assert {tuple(r) for r in current_alerts(spark, root).collect()} == _expected_alerts(spark, tables)
+    assert {tuple(r) for r in current_alerts(spark, root).collect()} == _expected_alerts(spark, sf0001)
     raised = spark.read.parquet(f"{root}/raised")
     key = ["home_iata", "direction", "far_iata", "sched", "alert"]
     assert raised.where("not correction").groupBy(*key).count().where("count > 1").count() == 0

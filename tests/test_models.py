@@ -52,3 +52,15 @@ def test_models_score_in_a_session_that_tracks_observed_metrics(spark, sf0001):
     steps.parse_flight_times(spark, sf0001).count()
     assert models.cancellation_risk(spark, sf0001).count() > 0
     assert models.predict_departure_delay(spark, sf0001).where("predicted_delay_min IS NULL").count() == 0
+
+
+def test_each_flight_is_told_what_became_of_the_one_before(spark, sf0001):
+    flights = models.flights_with_outcome(spark, sf0001).collect()
+    assert len({(r.home_iata, r.direction, r.far_iata, r.sched) for r in flights}) == len(flights)
+    last = {}
+    for r in sorted(flights, key=lambda r: r.sched):
+        route = (r.direction, r.home_iata, r.far_iata, r.airline_iata)
+        assert r.last_outcome == last.get(route)
+        if r.cancelled is not None:
+            last[route] = "cancelled" if r.cancelled else "operated"
+    assert "cancelled" in last.values() and any(r.last_outcome for r in flights)

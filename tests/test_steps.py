@@ -1,5 +1,7 @@
 import pytest
 
+from pyspark.sql import functions as F
+
 from flightfold.plans import steps
 
 from oracle import assert_same, duckdb_sql
@@ -26,3 +28,12 @@ def test_parse_rejects_are_counted_while_parsing(spark, sf001):
     report = {r.column_name: r.rejected for r in quality.time_parse_rejects(spark, sf001).collect()}
     assert {k.removeprefix("rejected_"): v for k, v in counted.items()} == report
     assert sum(report.values()) > 0
+
+
+def test_asking_for_counts_of_a_plan_that_has_not_run_does_not_block(spark):
+    from flightfold.observe import metrics, observed_counts
+
+    rows = observed_counts(spark.range(3), "unrun", {"n": F.count(F.lit(1))})
+    assert metrics("unrun") is None and metrics("unknown") is None
+    rows.collect()
+    assert metrics("unrun") == {"n": 3}
