@@ -191,7 +191,8 @@ def score_documents(docs: DataFrame, target: DataFrame, weight: float = 20.0) ->
     ``weight`` is the smoothing towards single-word frequencies. Returns doc_id, n_words,
     target_loss, background_loss (mean negative log-probability of a word) and score, their
     difference: lower is closer to the target. Texts without words (null, empty) have losses and a
-    score of 0. Rows that repeat a doc_id are scored as one text. Other columns are ignored.
+    score of 0. Rows that repeat a doc_id share the mean over all their words,
+    and each counts as another document for the others. Other columns are ignored.
     """
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     flags = target.select(F.col("doc_id").cast("bigint").alias("doc_id")).distinct().withColumn("target", F.lit(True))
