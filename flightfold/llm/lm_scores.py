@@ -8,7 +8,7 @@ A word's loss needs the counts of its pair, of the word and of the word before.
 its own, so each term finds its counts in the group of one word, which scores its documents on the
 spot. The most common words have no groups, which would grow with the corpus: their counts and those of
 pairs among them reach every task, and a pair with another word goes to that word's group. A
-document's own words never count for itself.
+row's own words never count for itself.
 """
 
 from __future__ import annotations
