@@ -28,6 +28,7 @@ from flightfold.schemas import Direction, Profile, WITH_CARRIER_RULES
 from flightfold.sources import landed
 from flightfold.sources.parts import PartStore
 from flightfold.sources.store import VersionedStore
+from flightfold.sources.tables import stream_files
 
 log = logging.getLogger(__name__)
 
@@ -37,12 +38,12 @@ def landed_file_stream(
 ) -> DataFrame:
     """Landed reply files as a stream of (file_id, file_name, landed_at, body) rows.
 
-    ``folder`` holds Parquet files of landed replies; ``pattern`` selects them by name.
+    ``folder`` holds Parquet files of landed replies; ``pattern`` selects them by name, or names a table.
     """
-    reader = spark.readStream.schema(schemas.LANDED_FILES).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(schemas.LANDED_FILES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return stream_files(reader, folder, pattern)
 
 
 def stream_history_upsert(

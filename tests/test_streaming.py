@@ -75,3 +75,15 @@ def test_file_dedupe_emits_each_name_once_and_counts_landings(spark, sf001, scra
     assert result.agg({"landings": "sum"}).first()[0] == files.count()
     emitted = spark.read.parquet(os.path.join(root, "new_files"))
     assert emitted.count() == emitted.select("file_name").distinct().count() == result.count()
+
+
+def _folder_tables(spark, source: str, target: str) -> None:
+    for name in ("landed_files", "polls"):
+        read_table(spark, source, name).repartition(3).write.parquet(f"{target}/{name}.parquet")
+
+
+@pytest.mark.parametrize("job", [jobs.stream_dedupe_files])
+def test_streams_read_tables_stored_as_folders_of_files(spark, sf0001, scratch_dir, job):
+    _folder_tables(spark, sf0001, scratch_dir)
+    want, got = (sorted(map(tuple, job(spark, source).collect()), key=repr) for source in (sf0001, scratch_dir))
+    assert got == want != []
