@@ -10,6 +10,7 @@ from flightfold.schemas import DEPARTURES, WITH_CARRIER_RULES
 from flightfold.sources import landed
 from flightfold.sources.tables import read_table
 from flightfold.streaming import jobs
+from flightfold.streaming.alerts import stream_flight_alerts
 
 
 def _land(df, folder: str, name: str) -> None:
@@ -82,8 +83,13 @@ def _folder_tables(spark, source: str, target: str) -> None:
         read_table(spark, source, name).repartition(3).write.parquet(f"{target}/{name}.parquet")
 
 
-@pytest.mark.parametrize("job", [jobs.stream_dedupe_files])
+@pytest.mark.parametrize("job", [jobs.stream_dedupe_files, jobs.stream_hourly_listings])
 def test_streams_read_tables_stored_as_folders_of_files(spark, sf0001, scratch_dir, job):
     _folder_tables(spark, sf0001, scratch_dir)
     want, got = (sorted(map(tuple, job(spark, source).collect()), key=repr) for source in (sf0001, scratch_dir))
     assert got == want != []
+
+
+def test_alerts_follow_a_table_stored_as_a_folder_of_files(spark, sf0001, scratch_dir):
+    _folder_tables(spark, sf0001, scratch_dir)
+    assert stream_flight_alerts(spark, scratch_dir).count() == stream_flight_alerts(spark, sf0001).count() > 0
