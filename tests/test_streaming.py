@@ -83,7 +83,7 @@ def _folder_tables(spark, source: str, target: str) -> None:
         read_table(spark, source, name).repartition(3).write.parquet(f"{target}/{name}.parquet")
 
 
-@pytest.mark.parametrize("job", [jobs.stream_dedupe_files, jobs.stream_hourly_listings])
+@pytest.mark.parametrize("job", [jobs.stream_dedupe_files, jobs.stream_hourly_listings, jobs.stream_late_landings])
 def test_streams_read_tables_stored_as_folders_of_files(spark, sf0001, scratch_dir, job):
     _folder_tables(spark, sf0001, scratch_dir)
     want, got = (sorted(map(tuple, job(spark, source).collect()), key=repr) for source in (sf0001, scratch_dir))
