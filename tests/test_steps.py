@@ -37,3 +37,12 @@ def test_asking_for_counts_of_a_plan_that_has_not_run_does_not_block(spark):
     assert metrics("unrun") is None and metrics("unknown") is None
     rows.collect()
     assert metrics("unrun") == {"n": 3}
+
+
+@pytest.mark.parametrize("query", [steps.filter_due_flights])
+def test_listings_are_shuffled_before_their_copies_are_looked_for(spark, sf0001, query):
+    plan = query(spark, sf0001)._jdf.queryExecution().executedPlan().toString().splitlines()
+    scan = next(i for i, line in enumerate(plan) if "FileScan" in line and "src_pos" in line)
+    # A plan prints what reads a scan above it.
+    above = next(line for line in reversed(plan[:scan]) if "Exchange" in line or "Aggregate" in line)
+    assert "Exchange" in above
