@@ -39,7 +39,7 @@ def test_asking_for_counts_of_a_plan_that_has_not_run_does_not_block(spark):
     assert metrics("unrun") == {"n": 3}
 
 
-@pytest.mark.parametrize("query", [steps.filter_due_flights])
+@pytest.mark.parametrize("query", [steps.filter_due_flights, steps.impute_actual_time])
 def test_listings_are_shuffled_before_their_copies_are_looked_for(spark, sf0001, query):
     plan = query(spark, sf0001)._jdf.queryExecution().executedPlan().toString().splitlines()
     scan = next(i for i, line in enumerate(plan) if "FileScan" in line and "src_pos" in line)
