@@ -90,6 +90,19 @@ def test_streams_read_tables_stored_as_folders_of_files(spark, sf0001, scratch_d
     assert got == want != []
 
 
+def test_state_stays_in_few_partitions_whatever_a_shuffle_has(spark, sf0001, scratch_dir):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        jobs.stream_hourly_listings(spark, sf0001, root=scratch_dir)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "60"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for step in ("0", "1"):
+        partitions = [name for name in os.listdir(f"{scratch_dir}/checkpoint/state/{step}") if name.isdigit()]
+        assert 0 < len(partitions) <= max(16, spark.sparkContext.defaultParallelism)
+
+
 def test_alerts_follow_a_table_stored_as_a_folder_of_files(spark, sf0001, scratch_dir):
     _folder_tables(spark, sf0001, scratch_dir)
     assert stream_flight_alerts(spark, scratch_dir).count() == stream_flight_alerts(spark, sf0001).count() > 0
