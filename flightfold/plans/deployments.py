@@ -52,10 +52,24 @@ def merge_folder(
     folder of files), which are the histories while the store is empty. Replies that cannot be decoded
     are all listed under ``<store_root>/_quarantine`` and change nothing else; with ``strict``, any of
     them makes the run fail before publishing.
+
+    Opening very many small files takes most of the time. They are therefore read once, into a table
+    under ``<store_root>/_landed`` that goes when the run ends, and decoded once for both histories.
     """
-    files = landed.reply_files(spark, f"{folder}/replies")
-    set_aside_rejects(spark, files, f"{store_root}/_quarantine/{uuid.uuid4().hex[:12]}", strict)
-    listings = landed.decode_landed_files(files)
+    run = uuid.uuid4().hex[:12]
+    work = f"{store_root}/_landed/{run}"
+    try:
+        landed.reply_files(spark, f"{folder}/replies").write.parquet(f"{work}/files")
+        files = spark.read.parquet(f"{work}/files")
+        set_aside_rejects(spark, files, f"{store_root}/_quarantine/{run}", strict)
+        landed.decode_landed_files(files).write.parquet(f"{work}/listings")
+        return _merge_listings(spark, spark.read.parquet(f"{work}/listings"), folder, store_root, profile)
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(work)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _merge_listings(spark: SparkSession, listings: DataFrame, folder: str, store_root: str, profile: Profile) -> dict[str, int]:
     airports = read_airports_csv(spark, f"{folder}/airports.csv", quoted_empty=True)
     airlines = read_airlines_csv(spark, f"{folder}/airlines.csv", quoted_empty=True)
     store, merged = VersionedStore(spark, store_root), {}

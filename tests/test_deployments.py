@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import json
 import os
 
@@ -55,6 +56,20 @@ def test_values_come_through_files_unchanged(spark, folder, scratch_dir):
     assert VersionedStore(spark, f"{scratch_dir}/strict").latest() is None
 
 
+def test_a_run_reads_each_reply_once(spark, folder, scratch_dir, monkeypatch):
+    set_aside = deployments.set_aside_rejects
+
+    def emptied_after(*args):
+        found = set_aside(*args)
+        for reply in glob.glob(f"{folder}/replies/*/*/*.json"):
+            open(reply, "w").close()
+        return found
+
+    monkeypatch.setattr(deployments, "set_aside_rejects", emptied_after)
+    assert deployments.merge_folder(spark, folder, f"{scratch_dir}/store") == {"departures": 2, "arrivals": 0}
+    assert os.listdir(f"{scratch_dir}/store/_landed") == []
+
+
 def test_the_same_folder_serves_a_stream(spark, folder, scratch_dir):
     deployments.merge_folder(spark, folder, f"{scratch_dir}/batch")
     lookups = [read(spark, f"{folder}/{name}.csv", quoted_empty=True) for read, name in ((read_airports_csv, "airports"), (read_airlines_csv, "airlines"))]
