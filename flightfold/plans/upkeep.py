@@ -6,9 +6,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from flightfold.operators.merge import merge_latest
 from flightfold.plans.files import dated, stored_schema, upsert_by_sched_date
 from flightfold.plans.histories import legacy_rows, merge_into_history, poll_rows
-from flightfold.schemas import ARRIVALS, DEPARTURES, WITH_CARRIER_RULES
+from flightfold.schemas import ARRIVALS, DEPARTURES, WITH_CARRIER_RULES, direction
 from flightfold.session import new_work_dir
 from flightfold.sources.parts import PartStore
 
@@ -22,12 +23,14 @@ def merge_weekly(
 
     ``histories`` (with provenance) precede the first week. After each run only the ``keep`` newest
     versions stay. Returns the week of each version that is left. The new rows are written by week
-    first, so that a run reads its own week alone.
+    first, so that a run reads its own week alone, and only each key's newest of a week: polls list a
+    flight again and again, and no other row of that week can win.
     """
     weeks = set()
     for name, rows in new_rows.items():
-        monday = F.date_trunc("week", F.col("stamp")).cast("date")
-        rows.withColumn(WEEK, monday).hint("rebalance", WEEK).write.partitionBy(WEEK).parquet(f"{work_dir}/{name}")
+        d, monday = direction(name), F.date_trunc("week", F.col("stamp")).cast("date")
+        newest = merge_latest(rows.withColumn(WEEK, monday), [*d.merge_key, WEEK], [*d.history_names, WEEK])
+        newest.hint("rebalance", WEEK).write.partitionBy(WEEK).parquet(f"{work_dir}/{name}")
     by_week = {
         d.name: spark.read.schema(stored_schema(d).add(WEEK, "date")).parquet(f"{work_dir}/{d.name}") for d in (DEPARTURES, ARRIVALS)
     }
