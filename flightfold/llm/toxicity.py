@@ -206,16 +206,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity"
     Null texts count as empty and get the score of a text without matches. A column of that name is
     replaced.
     """
-    score = F.pandas_udf(lambda texts: _scores(texts, model), "double")
-    return docs.withColumn(name, score(F.coalesce("text", F.lit(""))))
 
+    def scores(texts: pa.Array) -> pa.Array:
+        out = [model.score(b.column(1)) for b in slices([pa.RecordBatch.from_arrays([texts, texts], ["a", "b"])])]
+        return pa.array(np.concatenate(out) if out else np.zeros(0))
 
-def _scores(texts, model):
-    import pandas as pd
-
-    column = pa.array(texts, pa.string())
-    out = [model.score(b.column(1)) for b in slices([pa.RecordBatch.from_arrays([column, column], ["a", "b"])])]
-    return pd.Series(np.concatenate(out) if out else np.zeros(0))
+    return docs.withColumn(name, F.arrow_udf(scores, "double")(F.coalesce("text", F.lit(""))))
 
 
 def held_out(doc_id: str) -> Column:
