@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from flightfold.functions.times import observation_stamp
 from flightfold.plans.change_feed import ChangeFeed, changes_by_day, history_change_feed
 from flightfold.plans.histories import compute_history, legacy_rows, merge_into_history, poll_rows
-from flightfold.plans.upkeep import expire_history_versions
+from flightfold.plans.upkeep import expire_history_versions, merge_weekly
 from flightfold.operators.merge import with_provenance
 from flightfold.schemas import ARRIVALS, DEPARTURES, WITH_CARRIER_RULES
+from flightfold.sources.parts import PartStore
 
 BOTH = (DEPARTURES, ARRIVALS)
 
@@ -71,3 +72,14 @@ def test_each_version_left_is_the_merge_up_to_its_week(spark, sf0001):
         new = poll_rows(spark, sf0001, d, WITH_CARRIER_RULES, observation_stamp("polled_at", WITH_CARRIER_RULES) < F.lit(week + dt.timedelta(days=7)))
         merged = merge_into_history(new, legacy_rows(spark, sf0001, d), d, WITH_CARRIER_RULES)
         assert tuple(merged.agg(F.count(F.lit(1)), F.count(d.actual)).first()) == sizes
+
+
+def test_a_week_is_written_with_each_flight_once(spark, sf0001, scratch_dir):
+    polled = {d.name: poll_rows(spark, sf0001, d, WITH_CARRIER_RULES).withColumn("_week", F.date_trunc("week", "stamp")) for d in BOTH}
+    week = min(set.intersection(*({r[0] for r in rows.select("_week").distinct().collect()} for rows in polled.values())))
+    new = {name: rows.where(F.col("_week") == F.lit(week)).drop("_week") for name, rows in polled.items()}
+    twice = {name: rows.unionByName(rows) for name, rows in new.items()}
+    merge_weekly(spark, twice, {d.name: legacy_rows(spark, sf0001, d) for d in BOTH}, PartStore(spark, f"{scratch_dir}/store"), f"{scratch_dir}/rows", 1)
+    for d in BOTH:
+        written = spark.read.parquet(f"{scratch_dir}/rows/{d.name}")
+        assert written.count() == new[d.name].select(*d.merge_key).distinct().count() > 0
