@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from flightfold.llm.encoding import PieceMemory, tokenizer_path
+from flightfold.llm.encoding import PieceMemory, id_lists, tokenizer_path
 from flightfold.llm.text import read_documents, slices
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -157,7 +157,7 @@ class MergeTree:
 class RankEncoder(PieceMemory):
     """Encodes texts as little-endian unsigned 32-bit ids by a rank file, special strings as text."""
 
-    def __init__(self, path: str, later: dict[int, str], most_bytes: int = 40 << 20):
+    def __init__(self, path: str, later: dict[int, str], most_bytes: int = 32 << 20):
         super().__init__(most_bytes)
         self._ranks = read_ranks(path)
         self._tree = MergeTree(self._ranks)
@@ -177,8 +177,9 @@ class RankEncoder(PieceMemory):
                 ids.extend(map(ranks.__getitem__, self._tree.encode(part)))
         return ids.tobytes()
 
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        return list(map(self._ids, texts))
+    def _whole(self, texts: pa.Array) -> pa.Array:
+        ids = [self._ids(text) for text in texts.to_pylist()]
+        return id_lists(np.frombuffer(b"".join(ids), np.uint32), np.array([len(i) // 4 for i in ids], np.int64))
 
 
 def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:

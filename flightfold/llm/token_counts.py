@@ -14,19 +14,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from flightfold.llm.encoding import TokenCounter, tokenizer_path
+from flightfold.llm.encoding import TokenCounter, cut_pieces, tokenizer_path
 from flightfold.llm.text import read_documents, slices
 
 
 def frequent_pieces(docs: DataFrame, most: int, sample: int = 2000, chars: int = 4000) -> list[str]:
-    """The ``most`` most frequent pieces between spaces in the first ``chars`` characters of ``sample`` texts.
+    """The ``most`` most frequent pieces in the first ``chars`` characters of ``sample`` texts.
 
     Any table gives the same counts, so a bounded sample is enough to make it a fast one.
     """
-    seen: Counter[str] = Counter()
-    for row in docs.select(F.substring("text", 1, chars).alias("text")).where("text is not null").take(sample):
-        seen.update(piece for piece in row.text.split(" ")[1:] if len(piece) <= 40)
-    return [piece for piece, _ in seen.most_common(most)]
+    texts = docs.select(F.substring("text", 1, chars).alias("text")).where("text is not null").take(sample)
+    seen = Counter(cut_pieces(pa.array([row.text for row in texts], pa.string()))[0].to_pylist())
+    return [piece for piece, _ in seen.most_common(most) if len(piece) <= 40]
 
 
 def _sentencepiece_counts(path: str):
@@ -48,7 +47,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 1024, table_size:
     table: dict[str, int] = {}
     if by_piece:
         pieces = frequent_pieces(rows, table_size)
-        table = dict(zip(pieces, TokenCounter(tokenizer, {}).encode([f" {p}" for p in pieces])))
+        table = dict(zip(pieces, TokenCounter(tokenizer, {}).encode(pieces)))
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

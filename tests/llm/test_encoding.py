@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from flightfold.llm.encoding import TokenEncoder, tokenizer_path
+from flightfold.llm.encoding import TokenEncoder, cut_pieces, tokenizer_path
 
 # Made-up texts that mix every kind of boundary.
 PARTS = ["a", "the", "it's", "don't", "12", "é", "日本", "!", "...", "'", "'s", " ", "  ", "\n", "\t", "\r\n", " ",
@@ -23,3 +25,20 @@ def test_ids_equal_the_library(name):
         some = texts[at : at + 97]
         got = [np.frombuffer(b, "<u4").tolist() for b in encoder.encode(some)]
         assert got == [encoder.library.encode(t, add_special_tokens=False).ids for t in some]
+
+
+def test_words_are_learned_once_whatever_follows_them():
+    texts = pa.array(["in the end.", "In the end, the\nend", "", "the  end"])
+    pieces, rows = cut_pieces(texts)
+    assert [pieces[a:b].to_pylist() for a, b in pairwise(rows.tolist())] == [
+        ["in", " the", " end", "."], ["In", " the", " end", ",", " the", "\n", "end"], [], ["the", " ", " end"]
+    ]
+
+
+def test_remembered_words_take_few_bytes():
+    draw = random.Random(4)
+    words = {"".join(draw.choices("abcdefgh", k=8)) for _ in range(20_000)}
+    encoder = TokenEncoder(tokenizer_path())
+    before = pa.total_allocated_bytes()
+    encoder.encode([" " + " ".join(words)])
+    assert pa.total_allocated_bytes() - before < 60 * len(words)
