@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import random
+import subprocess
+import sys
 from itertools import pairwise
 
 import numpy as np
@@ -42,3 +45,25 @@ def test_remembered_words_take_few_bytes():
     before = pa.total_allocated_bytes()
     encoder.encode([" " + " ".join(words)])
     assert pa.total_allocated_bytes() - before < 60 * len(words)
+
+
+def test_encoding_gives_memory_back():
+    """A process of its own, which stays after its texts are done, as workers do."""
+    script = """
+import pyarrow as pa
+from flightfold.llm.encoding import TokenEncoder, tokenizer_path
+from flightfold.llm.text import slices
+
+def resident():
+    return int(open("/proc/self/statm").read().split()[1]) * 4096 >> 20
+
+batch = pa.RecordBatch.from_arrays([pa.array(range(8)), pa.array(["a bc d " * 500_000] * 8)], ["doc_id", "text"])
+encoder = TokenEncoder(tokenizer_path())
+before = resident()
+for part in slices([batch]):
+    encoder.encode(part.column(1).to_pylist())
+print(resident() - before)
+"""
+    env = os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)}
+    done = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, check=True, env=env)
+    assert int(done.stdout) < 16
